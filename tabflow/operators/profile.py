@@ -189,48 +189,82 @@ def _complete_box(spark, stats: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def _gram_sums(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row: the Gram blocks XtX, XtM, QtM and MtM summed over all rows.
+
+    X holds the values (null as 0), Q their squares and M the non-null flags, so for a
+    pair (a, b): MtM[a, b] is the number of rows where both are set, XtM[a, b] the sum of
+    a over those rows, QtM[a, b] the sum of a squared, and XtX[a, b] the sum of a * b.
+    Every task reduces its Arrow batches to one partial sum with numpy matrix products
+    (a map-side pre-aggregation: one small array per task leaves it), and the partial
+    arrays are added element-wise by ``Summarizer.sum`` in the JVM. Sums of integer
+    products are exact in double precision up to 2^53.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    names = [f"_x{i}" for i in range(len(fields))]
+
+    def partial_sums(batches):
+        acc = None
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype="float64", na_value=np.nan)
+            m = (~np.isnan(x)).astype("float64")
+            x0 = np.where(m > 0, x, 0.0)
+            blocks = (x0.T @ x0, x0.T @ m, (x0 * x0).T @ m, m.T @ m)
+            part = np.concatenate([b.ravel() for b in blocks])
+            acc = part if acc is None else acc + part
+        if acc is not None:
+            yield pd.DataFrame({"g": [acc]})
+
+    values = df.select(*[F.col(f).cast("double").alias(n) for f, n in zip(fields, names)])
+    parts = values.mapInPandas(partial_sums, "g array<double>")
+    return parts.select(vector_to_array(Summarizer.sum(array_to_vector(F.col("g")))).alias("g"))
+
+
 def pearson(df: DataFrame, pairs: Sequence[tuple[str, str]], with_n: bool = True) -> DataFrame:
     """Pearson r per pair over rows where both are non-null; null for n < 2 or zero variance.
 
-    All pairs are aggregates of one pass: population covariance and the two population
-    variances restricted to complete pairs, then r = cov / sqrt(var_a var_b) with
-    ``try_divide`` so that a constant column gives null instead of an error.
+    From the pairwise sums n, sa, sb, saa, sbb, sab:
+    r = (n sab - sa sb) / sqrt((n saa - sa^2) (n sbb - sb^2)), with ``try_divide`` so a
+    constant column gives null instead of an error.
     """
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        ca, cb = F.col(a).cast("double"), F.col(b).cast("double")
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [
-            F.count_if(both).alias(f"_n{i}"),
-            F.covar_pop(ca, cb).alias(f"_c{i}"),
-            F.var_pop(F.when(both, ca)).alias(f"_va{i}"),
-            F.var_pop(F.when(both, cb)).alias(f"_vb{i}"),
-        ]
-    stats = df.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"_va{i}") * F.col(f"_vb{i}"))
-        r = F.when(F.col(f"_n{i}") >= 2, F.try_divide(F.col(f"_c{i}"), denom))
-        fields = [F.lit(a).alias("col_a"), F.lit(b).alias("col_b")]
-        if with_n:
-            fields.append(F.col(f"_n{i}").alias("n"))
-        rows.append(F.struct(*fields, r.alias("r")))
-    return stats.select(_inline(rows))
+    fields = sorted({f for p in pairs for f in p}, key=lambda f: [a for p in pairs for a in p].index(f))
+    k = len(fields)
+    idx = {f: i for i, f in enumerate(fields)}
+    g = _gram_sums(df, fields)
+    pair_rows = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                                   F.lit(idx[a]).alias("i"), F.lit(idx[b]).alias("j")) for a, b in pairs])
+    out = g.select("g", F.inline(pair_rows))
+    block = k * k
+
+    def at(offset: int, i: str, j: str):
+        return F.element_at(F.col("g"), (F.lit(offset) + F.col(i) * k + F.col(j) + 1).cast("int"))
+
+    n = at(3 * block, "i", "j")
+    sa, sb = at(block, "i", "j"), at(block, "j", "i")
+    saa, sbb = at(2 * block, "i", "j"), at(2 * block, "j", "i")
+    sab = at(0, "i", "j")
+    cov = n * sab - sa * sb
+    va, vb = n * saa - sa * sa, n * sbb - sb * sb
+    r = F.when((n >= 2) & (va > 0) & (vb > 0), F.try_divide(cov, F.sqrt(va * vb)))
+    cols = [F.col("col_a"), F.col("col_b")]
+    if with_n:
+        cols.append(n.cast("bigint").alias("n"))
+    return out.select(*cols, r.alias("r"))
 
 
 def correlation_matrix(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Every ordered pair of ``fields``: the upper triangle is computed once and mirrored.
+    """Every ordered pair of ``fields`` (both orders computed from the same sums).
 
     The diagonal is 1 for a field with non-zero variance (and two or more values), else null.
     """
-    upper = [(fields[i], fields[j]) for i in range(len(fields)) for j in range(i + 1, len(fields))]
-    diag = [(f, f) for f in fields]
-    half = pearson(df, upper + diag, with_n=False)
-    half = half.withColumn("r", F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(F.col("r")))
-    mirrored = half.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"
-    )
-    return half.unionByName(mirrored)
+    pairs = [(a, b) for a in fields for b in fields]
+    out = pearson(df, pairs, with_n=False)
+    return out.withColumn("r", F.when(F.col("col_a") == F.col("col_b"),
+                                      F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(F.col("r")))
 
 
 def strong_pairs(matrix: DataFrame, fields: Sequence[str], threshold: float = 0.70) -> DataFrame:
