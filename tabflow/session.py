@@ -45,3 +45,14 @@ def local_session(app: str = "tabflow", cores: str = "*", shuffle_partitions: in
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
+
+
+def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """A stable folder for the outputs of ``job`` over one tables folder.
+
+    Rerunning the job over the same tables overwrites its own outputs there.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/tabflow/{job}/{digest}"
