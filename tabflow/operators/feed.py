@@ -46,9 +46,14 @@ def classify_lines(lines: DataFrame, names: Sequence[str] = S.RECORD_FIELDS) ->
 
 def data_rows(classified: DataFrame, names: Sequence[str] = S.RECORD_FIELDS,
               keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
-    """Data lines as rows of text fields under their names (empty fields are null)."""
+    """Data lines as rows of text fields under their names (empty fields are null).
+
+    ``get`` is used instead of indexing: the optimizer may evaluate these projections
+    under a pushed-down filter before the line-kind test, and ``get`` gives null rather
+    than an error on a short line.
+    """
     return classified.where(F.col("kind") == DATA).select(
-        *keep, *[F.col("fields")[i].alias(n) for i, n in enumerate(names)]
+        *keep, *[F.get(F.col("fields"), i).alias(n) for i, n in enumerate(names)]
     )
 
 

@@ -344,3 +344,57 @@ SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE label = 1)
        greatest(count(*) FILTER (WHERE label = 1), count(*) FILTER (WHERE label = 0)) / count(*) AS majority_share
 FROM s
 """
+
+
+CLEAN_COLUMNS = ("student_id", "school_year", "district", "received_at") + S.RECORD_FIELDS
+
+
+def write_clean_records(records: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Write the clean table and its quarantine below ``out_dir``; returns both paths.
+
+    The latest version of each student-year is typed and its marks labelled. Rows with a
+    null among the 33 fields go to quarantine as 'null field', rows breaking a keep-rule
+    as 'outlier' (in ``quarantine_reason``); the rest form the clean table, partitioned by school year. Both are
+    overwritten on a rerun. The classified rows are persisted so the two writes share
+    one computation.
+    """
+    from pyspark import StorageLevel
+
+    latest = versions.latest_version(records)
+    t = clean.label_marks(clean.typed(latest))
+    reason = (
+        F.when(clean.any_null(S.RECORD_FIELDS), F.lit("null field"))
+        .when(~F.coalesce(keep_condition(S.KEEP_RULES), F.lit(False)), F.lit("outlier"))
+    )
+    t = t.withColumn("quarantine_reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
+    clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
+    try:
+        (t.where(F.col("quarantine_reason").isNull()).select(*CLEAN_COLUMNS)
+         .write.mode("overwrite").partitionBy("school_year").parquet(clean_path))
+        (t.where(F.col("quarantine_reason").isNotNull())
+         .select("student_id", "school_year", "district", "source_file", "line_no", "received_at", "quarantine_reason",
+                 *S.RECORD_FIELDS)
+         .write.mode("overwrite").parquet(quarantine_path))
+    finally:
+        t.unpersist()
+    return clean_path, quarantine_path
+
+
+def read_clean_records(spark: SparkSession, clean_path: str) -> DataFrame:
+    return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
+
+
+def clean_records_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the written table of typed, labelled, outlier-free latest records (plus quarantine)."""
+    from tabflow.session import job_dir
+
+    clean_path, _ = write_clean_records(_records(spark, tables_dir), job_dir(spark, "clean_records_table", tables_dir))
+    return read_clean_records(spark, clean_path)
+
+
+_COMPLETE_SQL = " AND ".join(f"{q(f)} IS NOT NULL" for f in S.RECORD_FIELDS)
+CLEAN_RECORDS_TABLE_SQL = f"""
+WITH {LATEST_CTE}, {typed_cte(source='latest', labels=True)}
+SELECT student_id, school_year, district, received_at, {FIELD_LIST}
+FROM typed WHERE {_COMPLETE_SQL} AND {KEEP_SQL}
+"""
