@@ -30,14 +30,23 @@ def strip_bom(text: Column) -> Column:
 
 
 def split_fields(text: Column, sep: str = ";") -> Column:
-    """Split on ``sep`` outside double quotes; returns the raw (still quoted) fields."""
+    """Split on ``sep`` outside double quotes; returns the raw (still quoted) fields.
+
+    Most lines quote only whole fields without a separator inside, and a plain split is
+    then already right: every part holds either no quote or exactly the two that wrap it.
+    Only other lines take the quote-aware regular expression.
+    """
     if sep != ";":
         even = _EVEN_AFTER.replace(";", sep, 1)
         odd = _ODD_AFTER.replace(";", sep, 1)
     else:
         even, odd = _EVEN_AFTER, _ODD_AFTER
+    field = f'(?:"[^"{sep}]*"|[^"{sep}]*)'
+    simple = text.rlike(f"^{field}(?:{sep}{field})*\\z")
+    plain = F.split(text, F.lit(sep), -1)
     quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
-    return F.when(quotes % 2 == 0, F.split(text, even, -1)).otherwise(F.split(text, odd, -1))
+    quoted = F.when(quotes % 2 == 0, F.split(text, even, -1)).otherwise(F.split(text, odd, -1))
+    return F.when(simple, plain).otherwise(quoted)
 
 
 def unquote_fields(fields: Column) -> Column:
@@ -51,6 +60,16 @@ def _unquote(f: Column) -> Column:
     return F.nullif(value, F.lit(""))
 
 
-def is_header(fields: Column, names: Sequence[str]) -> Column:
-    """True when the unquoted fields equal ``names`` in order."""
-    return F.coalesce(fields == F.array(*[F.lit(n) for n in names]), F.lit(False))
+def is_header(raw_fields: Column, names: Sequence[str]) -> Column:
+    """True when the raw fields, a leading byte-order mark removed, unquote to ``names``.
+
+    A byte-order mark is neither a quote nor a separator, so it only ever sits at the
+    start of the first field.
+    """
+    first = F.regexp_replace(F.get(raw_fields, 0), F.lit("^" + BOM), F.lit(""))
+    rest = F.slice(raw_fields, 2, len(names) - 1)
+    fields = unquote_fields(F.concat(F.array(first), rest))
+    # Cheap guard first: data lines fail on the size or the first name.
+    guard = (F.size(raw_fields) == len(names)) & F.get(raw_fields, 0).contains(names[0])
+    full = fields == F.array(*[F.lit(n) for n in names])
+    return F.coalesce(F.when(guard, full), F.lit(False))

@@ -30,11 +30,15 @@ def classify_lines(lines: DataFrame, names: Sequence[str] = S.RECORD_FIELDS) ->
     """
     text = strip_cr(F.col("line"))
     out = lines.withColumns({"text": text, "crlf": F.col("line").endswith("\r")})
+    # The split is computed once, as the output of a one-row generator: a later filter on
+    # the line kind cannot be pushed below it, so the split is never inlined into that
+    # filter (and repeated) by predicate pushdown.
+    out = out.select("*", F.inline(F.array(F.struct(split_fields(F.col("text")).alias("_raw")))))
     out = out.withColumns({
-        "fields": unquote_fields(split_fields(F.col("text"))),
-        "_head": is_header(unquote_fields(split_fields(strip_bom(F.col("text")))), names),
-    })
-    out = out.withColumn("n_fields", F.size("fields"))
+        "fields": unquote_fields(F.col("_raw")),
+        "n_fields": F.size("_raw"),
+        "_head": is_header(F.col("_raw"), names),
+    }).drop("_raw")
     kind = (
         F.when(F.col("text") == "", F.lit(BLANK))
         .when(F.col("_head"), F.lit(HEADER))
