@@ -71,14 +71,23 @@ def holdout_row(model: Transformer, test: DataFrame, label: str, tags: Mapping[s
 
 
 class Holdout:
-    """A persisted train/test pair of assembled examples for one feature set."""
+    """A persisted train/test pair of assembled examples for one feature set.
+
+    ``tagged`` holds every example once with a ``split`` column ('train' or 'test'). It is
+    computed and cached once; the two sets are filters over the cache. Iterative fitting
+    makes many passes over the training set, so the cache gets at least one partition
+    per core (hash-partitioned on ``key``, deterministic on recomputation).
+    """
+
+    def __init__(self, tagged: DataFrame, key: Sequence[str], label: str = S.LABEL):
+        from tabflow.sources.tables import spread
 
-    def __init__(self, train: DataFrame, test: DataFrame, label: str = S.LABEL):
         self.label = label
-        self.train = train.persist(StorageLevel.MEMORY_AND_DISK)
-        self.test = test.persist(StorageLevel.MEMORY_AND_DISK)
-        self.n_train = self.train.count()
-        self.n_test = self.test.count()
+        self.tagged = spread(tagged, *key).persist(StorageLevel.MEMORY_AND_DISK)
+        counts = {r["split"]: r["count"] for r in self.tagged.groupBy("split").count().collect()}
+        self.n_train, self.n_test = counts.get("train", 0), counts.get("test", 0)
+        self.train = self.tagged.where(F.col("split") == "train")
+        self.test = self.tagged.where(F.col("split") == "test")
 
     def evaluate(self, feature_set: str, model: str, params: Mapping[str, object]) -> DataFrame:
         fitted = estimator(model, params, self.label).fit(self.train)
@@ -89,8 +98,7 @@ class Holdout:
         return estimator(model, params, self.label).fit(self.train)
 
     def release(self) -> None:
-        self.train.unpersist()
-        self.test.unpersist()
+        self.tagged.unpersist()
 
 
 def class_one_score(pred: DataFrame) -> DataFrame:

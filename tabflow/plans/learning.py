@@ -45,20 +45,37 @@ def holdout(records: DataFrame, feature_set: str, seed: int | None = None) -> M.
     ex = examples(records, features)
     balanced = sampling.balance_classes(ex, S.LABEL, S.BALANCE_SEED, LINE_KEY)
     split_seed = S.SPLIT_SEEDS[feature_set] if seed is None else seed
-    train, test = sampling.random_split(balanced, S.SPLIT_WEIGHTS, split_seed, LINE_KEY)
-    return M.Holdout(M.assemble(train, features), M.assemble(test, features))
+    return _holdout_of(balanced, features, split_seed)
+
+
+def _holdout_of(balanced: DataFrame, features: Sequence[str], split_seed: int) -> M.Holdout:
+    split = sampling.split_column(S.SPLIT_WEIGHTS, split_seed, LINE_KEY, ("train", "test"))
+    tagged = M.assemble(balanced.withColumn("split", split), features, keep=[*LINE_KEY, "split"])
+    return M.Holdout(tagged, LINE_KEY)
 
 
 def _evaluate(records: DataFrame, runs: Mapping[str, Sequence[tuple[str, Mapping]]]) -> DataFrame:
     """One metrics row per (feature set, model, params); each feature set's split is shared."""
+    return _collect_metrics(records.sparkSession, [(holdout(records, fs), fs, c) for fs, c in runs.items()])
+
+
+def _collect_metrics(spark: SparkSession, plans) -> DataFrame:
+    """Evaluate every candidate, keep the small metrics table, then free the cached examples.
+
+    The table has one row per candidate, so it is brought to the driver and rebuilt as a
+    local DataFrame; the cached train/test sets are released afterwards.
+    """
+    schema = None
     rows = []
-    for feature_set, candidates in runs.items():
-        h = holdout(records, feature_set)
-        rows += [h.evaluate(feature_set, model, params) for model, params in candidates]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select(*METRIC_COLUMNS)
+    for h, feature_set, candidates in plans:
+        try:
+            for model, params in candidates:
+                df = h.evaluate(feature_set, model, params).select(*METRIC_COLUMNS)
+                schema = df.schema
+                rows += df.collect()
+        finally:
+            h.release()
+    return spark.createDataFrame(rows, schema)
 
 
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,18 +140,13 @@ def batch_classification_study(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _evaluate_typed(typed: DataFrame, runs) -> DataFrame:
-    rows = []
+    plans = []
     for feature_set, candidates in runs.items():
         features = S.FEATURE_SETS[feature_set]
         ex = clean.drop_incomplete(clean.remove_outliers(clean.label_marks(typed)), list(features) + [S.LABEL])
         balanced = sampling.balance_classes(ex, S.LABEL, S.BALANCE_SEED, LINE_KEY)
-        train, test = sampling.random_split(balanced, S.SPLIT_WEIGHTS, S.SPLIT_SEEDS[feature_set], LINE_KEY)
-        h = M.Holdout(M.assemble(train, features), M.assemble(test, features))
-        rows += [h.evaluate(feature_set, model, params) for model, params in candidates]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select(*METRIC_COLUMNS)
+        plans.append((_holdout_of(balanced, features, S.SPLIT_SEEDS[feature_set]), feature_set, candidates))
+    return _collect_metrics(typed.sparkSession, plans)
 
 
 def single_model_train_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +167,7 @@ def single_model_train_evaluate(spark: SparkSession, tables_dir: str) -> DataFra
 def score_based_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC area from continuous scores next to the hard-prediction area, for the three base models."""
     h = holdout(student_records(spark, tables_dir), "base")
-    rows = []
+    rows, schema = [], None
     for model in FAMILIES:
         fitted = h.fit(model, S.STUDY_CHOICES["base"][model])
         pred = M.class_one_score(fitted.transform(h.test))
@@ -164,12 +176,12 @@ def score_based_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
         # Two one-row results side by side: stack them and take the non-null of each column.
         both = auc.select("auc_score", F.lit(None).cast("double").alias("auc_hard")).unionByName(
             hard.select(F.lit(None).cast("double").alias("auc_score"), "auc_hard"))
-        rows.append(both.agg(F.max("auc_score").alias("auc_score"), F.max("auc_hard").alias("auc_hard")).select(
-            F.lit(model).alias("model"), F.lit(h.n_test).cast("bigint").alias("n_test"), "auc_score", "auc_hard"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        row = both.agg(F.max("auc_score").alias("auc_score"), F.max("auc_hard").alias("auc_hard")).select(
+            F.lit(model).alias("model"), F.lit(h.n_test).cast("bigint").alias("n_test"), "auc_score", "auc_hard")
+        schema = row.schema
+        rows += row.collect()
+    h.release()
+    return spark.createDataFrame(rows, schema)
 
 
 # Models for scoring the feed: a linear SVM on the clean table, features base + G1, G2 labels.
