@@ -72,3 +72,78 @@ def resent_changes(df: DataFrame, key: Sequence[str] = RECORD_KEY, value: str =
         F.col("_last.v").alias(f"last_{value.lower()}"),
         (~F.col("_first.v").eqNullSafe(F.col("_last.v"))).alias(f"{value.lower()}_changed"),
     )
+
+
+def month_of(ts: str):
+    """Calendar month (UTC) of a timestamp column, as 'yyyy-MM', whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(F.col(ts), F.current_timezone()), "yyyy-MM")
+
+
+def _fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def applied_batches(spark, table_dir: str) -> set[str]:
+    """Batches already merged into the keyed table at ``table_dir`` (its marker files)."""
+    fs, p = _fs(spark, f"{table_dir}/_applied")
+    if not fs.exists(p):
+        return set()
+    return {st.getPath().getName() for st in fs.listStatus(p)}
+
+
+def mark_applied(spark, table_dir: str, batch: str) -> None:
+    """Record that ``batch`` is merged: an empty marker file, written after the data."""
+    fs, p = _fs(spark, f"{table_dir}/_applied/{batch}")
+    fs.create(p, True).close()
+
+
+def merge_batch(spark, batch: DataFrame, table_dir: str, touched: Sequence, columns: Sequence[str],
+                key: Sequence[str] = RECORD_KEY, partition: str = "school_year") -> None:
+    """Merge one batch into the keyed Parquet table at ``table_dir``.
+
+    Only the partitions the batch touches (``touched`` values of ``partition``) are read
+    and rewritten (dynamic partition overwrite). Per key, the newest version of stored
+    and new rows is kept, so merging the same batch twice leaves the table as it was.
+    The merged rows are checkpointed to the shared checkpoint folder first, which cuts
+    their lineage from the partitions being replaced.
+    """
+    rows = batch.select(*columns)
+    fs, p = _fs(spark, table_dir)
+    if fs.exists(p):
+        stored = spark.read.parquet(table_dir).where(F.col(partition).isin(list(touched))).select(*columns)
+        rows = stored.unionByName(rows)
+    merged = latest_version(rows, key).checkpoint(eager=True)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        merged.write.mode("overwrite").partitionBy(partition).parquet(table_dir)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def upsert_by_month(spark, records: DataFrame, table_dir: str, ts: str = "received_at",
+                    key: Sequence[str] = RECORD_KEY, partition: str = "school_year") -> DataFrame:
+    """Apply ``records`` month by month (UTC months of ``ts``, in order) to a keyed table.
+
+    The months and the partitions each touches come from one aggregation. Months already
+    marked as applied are skipped, so a stopped run resumes after the last applied month,
+    and a month re-run by hand changes nothing. Returns the final table.
+    """
+    from pyspark import StorageLevel
+
+    columns = records.columns
+    tagged = records.withColumn("_month", month_of(ts)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        plan = tagged.groupBy("_month").agg(F.collect_set(partition).alias("_parts")).collect()
+        done = applied_batches(spark, table_dir)
+        for row in sorted(plan, key=lambda r: r["_month"]):
+            m = row["_month"]
+            if m in done:
+                continue
+            merge_batch(spark, tagged.where(F.col("_month") == m), table_dir, row["_parts"], columns, key, partition)
+            mark_applied(spark, table_dir, m)
+    finally:
+        tagged.unpersist()
+    return spark.read.parquet(table_dir).select(*columns)

@@ -398,3 +398,14 @@ WITH {LATEST_CTE}, {typed_cte(source='latest', labels=True)}
 SELECT student_id, school_year, district, received_at, {FIELD_LIST}
 FROM typed WHERE {_COMPLETE_SQL} AND {KEEP_SQL}
 """
+
+
+def upsert_records_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the record history month by month into a table keyed by student and school year."""
+    from tabflow.session import job_dir
+
+    table = f"{job_dir(spark, 'upsert_records_incremental', tables_dir)}/table"
+    return versions.upsert_by_month(spark, _records(spark, tables_dir), table)
+
+
+UPSERT_RECORDS_INCREMENTAL_SQL = LATEST_RECORD_VERSION_SQL

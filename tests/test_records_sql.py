@@ -39,3 +39,29 @@ def test_job_matches_sql_odd(spark, tables_odd, job, sql):
 def test_preview_is_ordered(spark, tables_odd):
     n = assert_same(R.preview_rows(spark, tables_odd), R.PREVIEW_ROWS_SQL, tables_odd, ordered=True)
     assert n == 20
+
+
+def test_upsert_by_month_equals_latest_and_resumes(spark, tables_small):
+    """Month-by-month merge ends equal to the latest version; a rerun and a replayed month change nothing."""
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from tabflow.operators import versions
+
+    records = spark.read.parquet(f"{tables_small}/student_records.parquet")
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    # Apply only the months up to the end of 2018 first, as if the run had stopped there.
+    early = records.where(versions.month_of("received_at") <= "2018-12")
+    versions.upsert_by_month(spark, early, table)
+    first = versions.applied_batches(spark, table)
+    assert first and max(first) <= "2018-12"
+    out = versions.upsert_by_month(spark, records, table)
+    assert_same(out, R.LATEST_RECORD_VERSION_SQL, tables_small)
+    # Replaying an applied month by hand is harmless.
+    m = sorted(first)[-1]
+    batch = records.where(versions.month_of("received_at") == m)
+    parts = [r[0] for r in batch.select("school_year").distinct().collect()]
+    versions.merge_batch(spark, batch, table, parts, records.columns)
+    assert_same(spark.read.parquet(table).select(*records.columns), R.LATEST_RECORD_VERSION_SQL, tables_small)
+    assert spark.read.parquet(table).where(F.col("student_id").isNull()).count() == 0
