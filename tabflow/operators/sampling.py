@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.functions import keyed_uniform, uniform_int
+from tabflow.functions import keyed_uniform
+from tabflow.functions.randomness import random_multiple
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: Sequence[str]) -> DataFrame:
@@ -75,4 +76,4 @@ def with_row_id(df: DataFrame, name: str = "id") -> DataFrame:
 def with_social_factor(df: DataFrame, seed: int, key: Sequence[str], name: str = "social",
                        low: int = 1, high: int = 5) -> DataFrame:
     """A constant 1 times a seeded whole multiplier uniform on low..high."""
-    return df.withColumn(name, (F.lit(1) * uniform_int(keyed_uniform(seed, *key), low, high)).cast("int"))
+    return df.withColumn(name, random_multiple(F.lit(1), keyed_uniform(seed, *key), low, high))

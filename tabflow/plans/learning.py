@@ -59,23 +59,39 @@ def _evaluate(records: DataFrame, runs: Mapping[str, Sequence[tuple[str, Mapping
     return _collect_metrics(records.sparkSession, [(holdout(records, fs), fs, c) for fs, c in runs.items()])
 
 
+FIT_PARALLELISM = 4
+
+
 def _collect_metrics(spark: SparkSession, plans) -> DataFrame:
     """Evaluate every candidate, keep the small metrics table, then free the cached examples.
 
-    The table has one row per candidate, so it is brought to the driver and rebuilt as a
-    local DataFrame; the cached train/test sets are released afterwards.
+    Candidates of one feature set share its cached split and are fitted concurrently
+    (``FIT_PARALLELISM`` jobs at a time, as MLlib's tuning ``parallelism`` does): an
+    iterative fit issues one small job per iteration, so concurrent fits keep the cluster
+    busy. The table has one row per candidate, so it is brought to the driver and rebuilt
+    as a local DataFrame; the cached train/test sets are released afterwards.
     """
-    schema = None
+    from concurrent.futures import ThreadPoolExecutor
+
     rows = []
     for h, feature_set, candidates in plans:
         try:
-            for model, params in candidates:
-                df = h.evaluate(feature_set, model, params).select(*METRIC_COLUMNS)
-                schema = df.schema
-                rows += df.collect()
+            def one(candidate, h=h, feature_set=feature_set):
+                model, params = candidate
+                return h.evaluate(feature_set, model, params).select(*METRIC_COLUMNS).collect()
+
+            with ThreadPoolExecutor(max_workers=min(FIT_PARALLELISM, len(candidates))) as pool:
+                for result in pool.map(one, candidates):
+                    rows += result
         finally:
             h.release()
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, _METRIC_SCHEMA)
+
+
+_METRIC_SCHEMA = (
+    "feature_set string, model string, params string, n_train bigint, n_test bigint, tp bigint, fp bigint, "
+    "tn bigint, fn bigint, accuracy double, precision_0 double, recall_0 double, f1 double, auc_hard double"
+)
 
 
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
