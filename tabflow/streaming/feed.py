@@ -58,14 +58,27 @@ def _write_batch(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def with_file_facts(batch: DataFrame, files: DataFrame, facts: Sequence[str] = ("arrived_at",)) -> DataFrame:
+    """Attach facts of each line's file to one micro-batch.
+
+    The file table grows with the feed, but a micro-batch holds at most
+    ``maxFilesPerTrigger`` files: the table is first narrowed to the batch's files by a
+    join with their (broadcast) names, and the result, one row per file of the batch,
+    is broadcast to the lines. Both broadcasts are bounded by the trigger size.
+    """
+    names = batch.select("file_name").distinct()
+    facts_of_batch = files.select("file_name", *facts).join(F.broadcast(names), "file_name")
+    return batch.join(F.broadcast(facts_of_batch), "file_name", "left")
+
+
 def ingest(lines: DataFrame, files: DataFrame, out_dir: str, checkpoint: str,
            trigger: dict | None = None, bounded: bool = True) -> StreamingQuery:
     """Parsed rows (with the file's arrival time) to ``out_dir/parsed``, malformed lines to
     ``out_dir/quarantine``; one overwrite-by-batch folder per micro-batch."""
-    classified = classified_stream(lines, files)
+    classified = feed.classify_lines(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = with_file_facts(batch, files).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write_batch(feed.data_rows(batch, keep=("file_name", "line_no", "arrived_at")),
                          f"{out_dir}/parsed/batch_id={batch_id}")
@@ -239,3 +252,49 @@ class JsonLinesRowWriter:
     def close(self, error) -> None:
         self._file.close()
 
+
+
+def arrivals_hourly(lines: DataFrame, files: DataFrame, out_dir: str, checkpoint: str,
+                    watermark: str = "1 day", late_hours: int = 24, trigger: dict | None = None,
+                    bounded: bool = True) -> StreamingQuery:
+    """Files, data rows and late files per clock hour of arrival, as an event-time stream.
+
+    Lines get their file's ``arrived_at`` and ``sent_at`` by a stream-static join; a
+    watermark on ``arrived_at`` lets Spark drop the state of hours that can no longer
+    change. A file is counted by its line 1. Update mode writes the changed hours of each
+    micro-batch to its own folder (overwrite by batch id); the latest row per hour is the
+    result (``latest_windows``). The inbox hands files over in arrival order, so no line
+    falls behind the watermark; files handed over far out of order would be dropped.
+    """
+    classified = feed.classify_lines(lines).join(files.select("file_name", "arrived_at", "sent_at"), "file_name", "left")
+    counts = (
+        classified.withWatermark("arrived_at", watermark)
+        .groupBy(F.window("arrived_at", "1 hour").alias("w"))
+        .agg(
+            F.count_if(F.col("line_no") == 1).alias("files"),
+            F.count_if(F.col("kind") == feed.DATA).alias("data_rows"),
+            F.count_if((F.col("line_no") == 1) & feed.is_late("sent_at", "arrived_at", late_hours)).alias("late_files"),
+        )
+        .select(F.col("w.start").alias("window_start"), "files", "data_rows", "late_files")
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+            f"{out_dir}/updates/batch_id={batch_id}")
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return run(writer, trigger, bounded)
+
+
+def latest_windows(spark: SparkSession, updates: str) -> DataFrame:
+    """The last written row of every window from per-batch update folders."""
+    from tabflow.operators.versions import latest_version
+
+    schema = "window_start timestamp, files bigint, data_rows bigint, late_files bigint, batch_id int"
+    try:
+        rows = spark.read.parquet(updates)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], schema).drop("batch_id")
+        raise
+    return latest_version(rows, ["window_start"], ["batch_id"]).drop("batch_id")
