@@ -168,7 +168,7 @@ def _evaluate_typed(typed: DataFrame, runs) -> DataFrame:
 def single_model_train_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, balance, split and fit one linear SVM on feature set g1; holdout metrics.
 
-    The elapsed wall time of the run is written next to the metrics as ``elapsed.json``.
+    The elapsed wall time of the run is written next to the metrics, as one JSON line in ``elapsed``.
     """
     start = time.monotonic()
     out_dir = job_dir(spark, "single_model_train_evaluate", tables_dir)

@@ -353,37 +353,36 @@ def write_clean_records(records: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the clean table and its quarantine below ``out_dir``; returns both paths.
 
     The latest version of each student-year is typed and its marks labelled. Rows with a
-    null among the 33 fields go to quarantine as 'null field', rows breaking a keep-rule
-    as 'outlier' (in ``quarantine_reason``); the rest form the clean table, partitioned by school year. Both are
-    overwritten on a rerun. The classified rows are persisted so the two writes share
-    one computation.
+    null among the 33 fields are quarantined as 'null field', rows breaking a keep-rule
+    as 'outlier'; the rest are clean. All rows are written in one pass, partitioned by
+    ``status`` ('clean' or the quarantine reason) and then by school year, so
+    ``status=clean`` is the clean table (partitioned by school year) and the other
+    statuses are the quarantine. The write replaces the previous run's output.
     """
-    from pyspark import StorageLevel
-
     latest = versions.latest_version(records)
     t = clean.label_marks(clean.typed(latest))
-    reason = (
+    status = (
         F.when(clean.any_null(S.RECORD_FIELDS), F.lit("null field"))
         .when(~F.coalesce(keep_condition(S.KEEP_RULES), F.lit(False)), F.lit("outlier"))
+        .otherwise(F.lit("clean"))
     )
-    t = t.withColumn("quarantine_reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
-    clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    try:
-        (t.where(F.col("quarantine_reason").isNull()).select(*CLEAN_COLUMNS)
-         .write.mode("overwrite").partitionBy("school_year").parquet(clean_path))
-        (t.where(F.col("quarantine_reason").isNotNull())
-         .select("student_id", "school_year", "district", "source_file", "line_no", "received_at", "quarantine_reason",
-                 *S.RECORD_FIELDS)
-         .write.mode("overwrite").parquet(quarantine_path))
-    finally:
-        t.unpersist()
-    return clean_path, quarantine_path
+    out = t.select("student_id", "school_year", "district", "received_at", "source_file", "line_no",
+                   *S.RECORD_FIELDS, status.alias("status"))
+    path = f"{out_dir}/records"
+    out.write.mode("overwrite").partitionBy("status", "school_year").parquet(path)
+    return f"{path}/status=clean", path
 
 
 def read_clean_records(spark: SparkSession, clean_path: str) -> DataFrame:
     return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, records_path: str) -> DataFrame:
+    """Rejected rows with their reason ('null field' or 'outlier')."""
+    rows = spark.read.parquet(records_path).where(F.col("status") != "clean")
+    return rows.withColumnRenamed("status", "quarantine_reason")
+
+
 def clean_records_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the written table of typed, labelled, outlier-free latest records (plus quarantine)."""
     from tabflow.session import job_dir

@@ -65,3 +65,26 @@ def test_upsert_by_month_equals_latest_and_resumes(spark, tables_small):
     versions.merge_batch(spark, batch, table, parts, records.columns)
     assert_same(spark.read.parquet(table).select(*records.columns), R.LATEST_RECORD_VERSION_SQL, tables_small)
     assert spark.read.parquet(table).where(F.col("student_id").isNull()).count() == 0
+
+
+def test_clean_table_and_quarantine_partition_the_latest_rows(spark, tables_odd):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    records = spark.read.parquet(f"{tables_odd}/student_records.parquet")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    clean_path, all_path = R.write_clean_records(records, out)
+    clean_rows = R.read_clean_records(spark, clean_path)
+    quarantine = R.read_quarantine(spark, all_path)
+    latest = R.latest_record_version(spark, tables_odd).count()
+    assert clean_rows.count() + quarantine.count() == latest
+    reasons = {r[0] for r in quarantine.select("quarantine_reason").distinct().collect()}
+    assert reasons == {"null field", "outlier"}
+    # 'null field' wins over 'outlier': such rows have a null among the 33 fields.
+    nulls = quarantine.where(F.col("quarantine_reason") == "null field")
+    assert nulls.dropna(subset=["school", "G3", "age", "absences"]).where(
+        F.col("quarantine_reason") == "outlier").count() == 0
+    # Rewriting replaces the previous output instead of adding to it.
+    R.write_clean_records(records, out)
+    assert R.read_clean_records(spark, clean_path).count() == clean_rows.count()
