@@ -78,7 +78,8 @@ def test_clean_table_and_quarantine_partition_the_latest_rows(spark, tables_odd)
     clean_rows = R.read_clean_records(spark, clean_path)
     quarantine = R.read_quarantine(spark, all_path)
     latest = R.latest_record_version(spark, tables_odd).count()
-    assert clean_rows.count() + quarantine.count() == latest
+    n_clean = clean_rows.count()
+    assert n_clean + quarantine.count() == latest
     reasons = {r[0] for r in quarantine.select("quarantine_reason").distinct().collect()}
     assert reasons == {"null field", "outlier"}
     # 'null field' wins over 'outlier': such rows have a null among the 33 fields.
@@ -87,4 +88,4 @@ def test_clean_table_and_quarantine_partition_the_latest_rows(spark, tables_odd)
         F.col("quarantine_reason") == "outlier").count() == 0
     # Rewriting replaces the previous output instead of adding to it.
     R.write_clean_records(records, out)
-    assert R.read_clean_records(spark, clean_path).count() == clean_rows.count()
+    assert R.read_clean_records(spark, clean_path).count() == n_clean
