@@ -92,10 +92,6 @@ def modes(histogram: DataFrame) -> DataFrame:
     return histogram.withColumn("_top", F.max("rows").over(w)).where(F.col("rows") == F.col("_top")).drop("_top")
 
 
-_BOX_COLUMNS = ("field", "n", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
-                "lower_whisker", "upper_whisker", "outliers")
-
-
 def _fences(q: DataFrame) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     return q.withColumns({"iqr": iqr}).withColumns(

@@ -197,25 +197,26 @@ FROM typed GROUP BY district
 def record_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw values that fail encoding or casting, or fall outside the field's domain.
 
-    Each row carries an array of its invalid (field, raw value) pairs, usually empty;
-    only those are exploded, so the aggregation sees a small share of the cells.
+    A cheap compiled test keeps only rows with at least one invalid value (a small share);
+    only those build the array of their invalid (field, raw value) pairs, which is
+    exploded and counted with a map-side combined aggregation.
     """
     raw = _records(spark, tables_dir).select(*S.RECORD_FIELDS)
-    bad = []
+    bad, any_bad = [], None
     for f in S.RECORD_FIELDS:
         raw_c = F.col(f)
         if f in S.CODEBOOK:
-            t = encode(raw_c, S.CODEBOOK[f])
-            invalid = t.isNull()
+            invalid = encode(raw_c, S.CODEBOOK[f]).isNull()
         else:
             t = to_int(raw_c)
             lo, hi = S.DOMAINS[f]
-            out = t.isNull() | (t < lo)
+            invalid = t.isNull() | (t < lo)
             if hi is not None:
-                out = out | (t > hi)
-            invalid = out
-        bad.append(F.when(raw_c.isNotNull() & invalid, F.struct(F.lit(f).alias("field"), raw_c.alias("raw_value"))))
-    cells = raw.select(F.filter(F.array(*bad), lambda x: x.isNotNull()).alias("_bad")).where(F.size("_bad") > 0)
+                invalid = invalid | (t > hi)
+        flagged = raw_c.isNotNull() & invalid
+        any_bad = flagged if any_bad is None else any_bad | flagged
+        bad.append(F.when(flagged, F.struct(F.lit(f).alias("field"), raw_c.alias("raw_value"))))
+    cells = raw.where(any_bad).select(F.filter(F.array(*bad), lambda x: x.isNotNull()).alias("_bad"))
     return cells.select(F.inline("_bad")).groupBy("field", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
 
 
