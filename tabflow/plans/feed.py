@@ -179,3 +179,26 @@ FROM hs FULL JOIN fs ON hs.field = fs.field AND hs.code IS NOT DISTINCT FROM fs.
 
 
 FEED_VS_HISTORY_DRIFT_SQL = _drift_sql()
+
+
+def late_files_by_district(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
+    """Per sending district: delivered files, files arriving more than a day after they
+    were sent, their share, and the longest delay in hours, to find senders whose
+    deliveries lag."""
+    files = feed_files(spark, tables_dir)
+    delay_hours = (F.unix_micros("arrived_at") - F.unix_micros("sent_at")) / F.lit(3_600_000_000)
+    return files.groupBy("district").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(feed.is_late("sent_at", "arrived_at", hours)).alias("late_files"),
+        F.max(delay_hours).alias("max_delay_hours"),
+    ).withColumn("late_share", F.col("late_files") / F.col("files")).select(
+        "district", "files", "late_files", "late_share", "max_delay_hours")
+
+
+LATE_FILES_BY_DISTRICT_SQL = """
+SELECT district, CAST(count(*) AS BIGINT) AS files,
+       CAST(count(*) FILTER (WHERE arrived_at > sent_at + INTERVAL 24 HOURS) AS BIGINT) AS late_files,
+       count(*) FILTER (WHERE arrived_at > sent_at + INTERVAL 24 HOURS) / count(*) AS late_share,
+       max(epoch_us(arrived_at) - epoch_us(sent_at)) / 3600000000.0 AS max_delay_hours
+FROM feed_files GROUP BY district
+"""

@@ -17,6 +17,7 @@ CASES = [
     (P.duplicate_feed_files, P.DUPLICATE_FEED_FILES_SQL),
     (P.feed_arrivals_hourly, P.FEED_ARRIVALS_HOURLY_SQL),
     (P.feed_vs_history_drift, P.FEED_VS_HISTORY_DRIFT_SQL),
+    (P.late_files_by_district, P.LATE_FILES_BY_DISTRICT_SQL),
 ]
 
 
