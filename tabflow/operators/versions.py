@@ -4,7 +4,9 @@ Records arrive more than once: the same export line loaded twice (an exact repea
 a student-year re-sent later with changed marks (a new version). These operators are
 aggregations keyed on the record key, so each one is a single shuffle after a map-side
 partial aggregation: a key that holds a large share of all rows is first reduced on
-every map task and never gathered as raw rows into one task.
+every map task and never gathered as raw rows into one task. (Inputs scanned by fewer
+tasks than there are cores are first hash-partitioned on the key by ``spread``; that
+partitioning already serves the aggregation, so no second shuffle follows.)
 """
 
 from __future__ import annotations
@@ -14,13 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.sources.tables import spread
+
 RECORD_KEY = ("student_id", "school_year")
 VERSION_ORDER = ("received_at", "source_file", "line_no")
 
 
 def dedupe_exact(df: DataFrame) -> DataFrame:
     """Distinct rows over every column (nulls equal, text compared exactly)."""
-    return df.distinct()
+    return spread(df, *df.columns).distinct()
 
 
 def latest_version(
@@ -33,7 +37,7 @@ def latest_version(
     """
     rest = [c for c in df.columns if c not in key and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_v")
-    out = df.groupBy(*key).agg(best)
+    out = spread(df, *key).groupBy(*key).agg(best)
     return out.select(*[F.col(f"_v.{c}").alias(c) if c not in key else F.col(c) for c in df.columns])
 
 
