@@ -70,20 +70,25 @@ def holdout_row(model: Transformer, test: DataFrame, label: str, tags: Mapping[s
     ).withColumns(metric_columns())
 
 
+SMALL_FIT_PARTITIONS = 4
+
+
 class Holdout:
     """A persisted train/test pair of assembled examples for one feature set.
 
     ``tagged`` holds every example once with a ``split`` column ('train' or 'test'). It is
-    computed and cached once; the two sets are filters over the cache. Iterative fitting
-    makes many passes over the training set, so the cache gets at least one partition
-    per core (hash-partitioned on ``key``, deterministic on recomputation).
+    computed and cached once; the two sets are filters over the cache. A small set read
+    by one or two scan tasks is hash-partitioned on ``key`` (deterministic on
+    recomputation) into a handful of partitions: enough to fit in parallel, and few
+    enough that MLlib's depth-2 tree aggregation needs no intermediate stage in each
+    iteration. Large sets keep their partitioning.
     """
 
     def __init__(self, tagged: DataFrame, key: Sequence[str], label: str = S.LABEL):
         from tabflow.sources.tables import spread
 
         self.label = label
-        self.tagged = spread(tagged, *key).persist(StorageLevel.MEMORY_AND_DISK)
+        self.tagged = spread(tagged, *key, partitions=SMALL_FIT_PARTITIONS).persist(StorageLevel.MEMORY_AND_DISK)
         counts = {r["split"]: r["count"] for r in self.tagged.groupBy("split").count().collect()}
         self.n_train, self.n_test = counts.get("train", 0), counts.get("test", 0)
         self.train = self.tagged.where(F.col("split") == "train")

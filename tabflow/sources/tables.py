@@ -30,7 +30,7 @@ def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_lines")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` when its scan has fewer partitions than cores.
 
     A table stored as one small file is read by one task; per-row work that is heavy
@@ -41,4 +41,4 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *keys)
+    return df.repartition(min(cores, partitions or cores), *keys)
