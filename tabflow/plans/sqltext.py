@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL that states, in plain SQL over the stored tables,
+"""Building blocks of the result SQL that states, in plain SQL over the stored tables,
 what several jobs return. The SQL is DuckDB dialect and is used by the tests to check
 the Spark jobs; the jobs themselves never run it.
 """

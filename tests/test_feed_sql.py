@@ -1,4 +1,4 @@
-"""Feed jobs against their reference SQL, and the line parser on hand-made lines."""
+"""Feed jobs against their result SQL, and the line parser on hand-made lines."""
 
 from __future__ import annotations
 

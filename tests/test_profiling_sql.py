@@ -1,4 +1,4 @@
-"""Profiling jobs against their reference SQL on the odd tables."""
+"""Profiling jobs against their result SQL on the odd tables."""
 
 from __future__ import annotations
 

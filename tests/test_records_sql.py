@@ -1,4 +1,4 @@
-"""Record-history jobs against their reference SQL, on the mid-size and the odd tables."""
+"""Record-history jobs against their result SQL, on the mid-size and the odd tables."""
 
 from __future__ import annotations
 
