@@ -62,12 +62,13 @@ def with_file_facts(batch: DataFrame, files: DataFrame, facts: Sequence[str] = (
     """Attach facts of each line's file to one micro-batch.
 
     The file table grows with the feed, but a micro-batch holds at most
-    ``maxFilesPerTrigger`` files: the table is first narrowed to the batch's files by a
-    join with their (broadcast) names, and the result, one row per file of the batch,
-    is broadcast to the lines. Both broadcasts are bounded by the trigger size.
+    ``maxFilesPerTrigger`` files. Their names are brought to the driver (a list bounded by
+    the trigger size) and pushed into the scan of the file table as an ``IN`` filter, so
+    Parquet statistics and dictionaries can skip unrelated row groups; the few matching
+    rows, one per file of the batch, are broadcast to the lines.
     """
-    names = batch.select("file_name").distinct()
-    facts_of_batch = files.select("file_name", *facts).join(F.broadcast(names), "file_name")
+    names = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
+    facts_of_batch = files.where(F.col("file_name").isin(names)).select("file_name", *facts)
     return batch.join(F.broadcast(facts_of_batch), "file_name", "left")
 
 
@@ -211,9 +212,13 @@ def pass_fail_by_district(lines: DataFrame, files: DataFrame, out_path: str, che
 
 
 def console(df: DataFrame, checkpoint: str, trigger: dict | None = None, bounded: bool = True,
-            rows: int = 20) -> StreamingQuery:
-    """Print each micro-batch to the console, for watching a stream."""
-    writer = df.writeStream.format("console").outputMode("append").option("numRows", rows) \
+            rows: int = 20, mode: str = "append") -> StreamingQuery:
+    """Print each micro-batch to the console, for watching a stream.
+
+    ``mode`` is the output mode: 'append' for row streams ('update' prints the same rows
+    when there is no aggregation), 'update' or 'complete' for aggregates.
+    """
+    writer = df.writeStream.format("console").outputMode(mode).option("numRows", rows) \
         .option("truncate", False).option("checkpointLocation", checkpoint)
     return run(writer, trigger, bounded)
 
