@@ -97,3 +97,29 @@ def test_clean_table_matches_sql(spark, tables_odd):
     from tests.oracle import assert_same
 
     assert_same(R.clean_records_table(spark, tables_odd), R.CLEAN_RECORDS_TABLE_SQL, tables_odd)
+
+
+def test_feature_vectors_hold_the_typed_values(spark, tables_small):
+    from pyspark.ml.functions import vector_to_array
+
+    from tabflow.plans.sqltext import KEEP_SQL, q, typed_cte
+    from tests.oracle import duck
+
+    got = L.feature_vectors(spark, tables_small).select(
+        "source_file", "line_no", "G3", vector_to_array("features").alias("v"))
+    feats = S.FEATURE_SETS["g1"]
+    rows = {(r.source_file, r.line_no, r.G3, tuple(int(x) for x in r.v)) for r in got.collect()}
+    complete = " AND ".join(f"{q(f)} IS NOT NULL" for f in list(feats) + ["G3"])
+    sql = (f"WITH {typed_cte(labels=True)} SELECT source_file, line_no, {q('G3')}, {', '.join(q(f) for f in feats)} "
+           f"FROM typed WHERE {KEEP_SQL} AND {complete}")
+    want = {(r[0], r[1], r[2], tuple(r[3:])) for r in duck(sql, tables_small).itertuples(index=False, name=None)}
+    assert rows == want and len(rows) > 0
+
+
+def test_grid_has_every_candidate_once(spark, tables_small):
+    table = L.model_grid_comparison(spark, tables_small).collect()
+    keys = {(r.feature_set, r.model, r.params) for r in table}
+    assert len(table) == len(keys) == 38
+    for fs in ("base", "g1"):
+        sizes = {(r.n_train, r.n_test) for r in table if r.feature_set == fs}
+        assert len(sizes) == 1  # one shared split per feature set
