@@ -151,9 +151,9 @@ def approx_box_plot_statistics(df: DataFrame, fields: Sequence[str], accuracy: i
     """Box-plot figures from approximate quartiles (``percentile_approx``), for large inputs.
 
     Each quartile is a value of the field whose rank is within n / ``accuracy`` of the
-    exact rank. The quartile sketches are merged map-side; the second pass joins the
-    values with the per-field fences, a table of one row per field (broadcast, its size
-    bounded by the number of fields).
+    exact rank. Pass one merges the quartile sketches map-side; its result, three numbers
+    per field, comes to the driver, and pass two computes whiskers and outlier counts of
+    all fields in one aggregation with the fences as literals (no unpivot, no join).
     """
     aggs = []
     for i, f in enumerate(fields):
@@ -165,10 +165,27 @@ def approx_box_plot_statistics(df: DataFrame, fields: Sequence[str], accuracy: i
                  F.col(f"_q{i}")[2].cast("double").alias("q3"))
         for i, f in enumerate(fields)
     ]
+    spark = df.sparkSession
     fences = _fences(df.agg(*aggs).select(_inline(rows)))
-    values = long_values(df, fields).where(F.col("value").isNotNull())
-    whiskers = _whiskers(values, fences, F.lit(1))
-    return _complete_box(df.sparkSession, fences.join(whiskers, "field", "left"), fields)
+    stats = {r["field"]: r for r in fences.collect()}
+    second = []
+    for i, f in enumerate(fields):
+        lo, hi = stats[f]["lower_fence"], stats[f]["upper_fence"]
+        if lo is None:
+            continue
+        v = F.col(f)
+        second += [F.min(F.when(v >= lo, v)).alias(f"_lw{i}"), F.max(F.when(v <= hi, v)).alias(f"_uw{i}"),
+                   F.count_if((v < lo) | (v > hi)).alias(f"_o{i}")]
+    w = df.agg(*second).collect()[0] if second else None
+    out = []
+    for i, f in enumerate(fields):
+        r = stats[f]
+        has = r["lower_fence"] is not None
+        out.append((f, r["n"], r["q1"], r["median"], r["q3"], r["iqr"], r["lower_fence"], r["upper_fence"],
+                    w[f"_lw{i}"] if has else None, w[f"_uw{i}"] if has else None, w[f"_o{i}"] if has else 0))
+    schema = ("field string, n bigint, q1 double, median double, q3 double, iqr double, lower_fence double, "
+              "upper_fence double, lower_whisker int, upper_whisker int, outliers bigint")
+    return spark.createDataFrame(out, schema)
 
 
 def _complete_box(spark, stats: DataFrame, fields: Sequence[str]) -> DataFrame:
