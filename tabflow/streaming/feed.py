@@ -192,8 +192,10 @@ def pass_fail_by_district(lines: DataFrame, files: DataFrame, out_path: str, che
                           trigger: dict | None = None, bounded: bool = True) -> StreamingQuery:
     """Running pass/fail counts per district: a stateful aggregate, complete output mode.
 
-    The state lives in the checkpoint; each micro-batch replaces the snapshot table with
-    the full current result, so a rerun batch writes the same snapshot again.
+    The state lives in the checkpoint. Each micro-batch writes the full current result
+    (one row per district) as its own snapshot folder, overwrite by batch id, so a rerun
+    batch writes the same snapshot again and a failed write never hides the previous
+    one; ``latest_snapshot`` reads the newest.
     """
     rows = feed.data_rows(classified_stream(lines, files), keep=("file_name", "line_no", "district"))
     g3 = to_int(F.col("G3"))
@@ -205,12 +207,27 @@ def pass_fail_by_district(lines: DataFrame, files: DataFrame, out_path: str, che
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return run(writer, trigger, bounded)
 
 
+def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The snapshot of the newest micro-batch below ``path`` (empty with ``schema`` when none)."""
+    try:
+        snaps = spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+    newest = snaps.agg(F.max("batch_id")).collect()[0][0]
+    return snaps.where(F.col("batch_id") == newest).drop("batch_id")
+
+
+DISTRICT_SCHEMA = "district string, rows bigint, passed bigint, failed bigint, unmarked bigint"
+
+
 def console(df: DataFrame, checkpoint: str, trigger: dict | None = None, bounded: bool = True,
             rows: int = 20, mode: str = "append") -> StreamingQuery:
     """Print each micro-batch to the console, for watching a stream.

@@ -101,7 +101,8 @@ def test_district_counts_are_stateful_and_complete(spark, inbox):
     root, box = inbox
     out, ck = os.path.join(root, "districts"), os.path.join(root, "ck3")
     stream.pass_fail_by_district(read_inbox_stream(spark, box, 1), _files(spark), out, ck)
-    got = {r.district: (r.rows, r.passed, r.failed, r.unmarked) for r in spark.read.parquet(out).collect()}
+    snap = stream.latest_snapshot(spark, out, stream.DISTRICT_SCHEMA)
+    got = {r.district: (r.rows, r.passed, r.failed, r.unmarked) for r in snap.collect()}
     assert got == {"D001": (8, 8, 0, 0), "D002": (4, 0, 0, 4)}
 
 
