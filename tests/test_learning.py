@@ -123,3 +123,12 @@ def test_grid_has_every_candidate_once(spark, tables_small):
     for fs in ("base", "g1"):
         sizes = {(r.n_train, r.n_test) for r in table if r.feature_set == fs}
         assert len(sizes) == 1  # one shared split per feature set
+
+
+def test_forest_reruns_agree(spark, tables_small):
+    h = L.holdout(spark.read.parquet(f"{tables_small}/student_records.parquet"), "base")
+    params = S.STUDY_CHOICES["base"]["forest"]
+    a = h.fit("forest", params).transform(h.test).select("source_file", "line_no", "prediction")
+    b = h.fit("forest", params).transform(h.test).select("source_file", "line_no", "prediction")
+    assert a.count() > 0 and a.exceptAll(b).count() == 0
+    h.release()

@@ -81,3 +81,11 @@ def test_vertex_table_shape(spark, tables_odd):
     assert out.select("id").distinct().count() == n
     assert out.where((F.col("social") < 1) | (F.col("social") > 5)).count() == 0
     assert out.where(~F.col("G1").isin(0, 1)).count() == 0
+
+
+def test_social_factor_repeats_on_reevaluation_and_repartition(spark, tables_small):
+    df = spark.read.parquet(f"{tables_small}/student_records.parquet").select("source_file", "line_no")
+    a = sampling.with_social_factor(df, 5102020, ["source_file", "line_no"])
+    b = sampling.with_social_factor(df.repartition(5), 5102020, ["source_file", "line_no"])
+    assert a.exceptAll(b).count() == 0 and a.exceptAll(a).count() == 0
+    assert sorted(a.collect()) == sorted(a.collect())
