@@ -124,26 +124,33 @@ def duplicate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     Each file gets a fingerprint: its line count and three independent order-free
     digests (xor of per-line hashes of (line_no, line); line numbers are unique in a file,
-    so nothing cancels). Files are grouped by fingerprint and each is matched to the
+    so nothing cancels). The fingerprint table has one row per file; it is computed once
+    and checkpointed. Files are grouped by fingerprint and each is matched to the
     earliest file of its group. Candidates are then verified line by line against that
     first file only (one join on (file, line_no), never all pairs of a group), so a hash
-    collision cannot report a false copy.
+    collision cannot report a false copy. The lines are read three times: for the
+    fingerprints, and for the candidates and their first files.
     """
+    from tabflow.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(files.sparkSession)
     prints = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.bit_xor(F.xxhash64("line_no", "line")).alias("_h1"),
         F.bit_xor(F.xxhash64("line", "line_no")).alias("_h2"),
         F.bit_xor(F.hash("line_no", "line")).alias("_h3"),
     )
-    fp = files.select("file_name", "arrived_at").join(prints, "file_name", "left").fillna(0, ["_lines", "_h1", "_h2", "_h3"])
     key = ["_lines", "_h1", "_h2", "_h3"]
+    fp = (files.select("file_name", "arrived_at").join(prints, "file_name", "left")
+          .fillna(0, key).checkpoint(eager=True))
     firsts = fp.groupBy(*key).agg(F.min(F.struct("arrived_at", "file_name")).alias("_first"))
     cand = fp.join(firsts, key).where(
         F.struct("arrived_at", "file_name") > F.col("_first")
     ).select("file_name", F.col("_first.file_name").alias("first_file"))
     # Verify: every line of the candidate equals the first file's line at that number.
     a = lines.join(cand, "file_name").select("file_name", "first_file", "line_no", F.col("line").alias("_a"))
-    b = lines.select(F.col("file_name").alias("first_file"), "line_no", F.col("line").alias("_b"))
+    b = lines.join(cand.select(F.col("first_file").alias("file_name")).distinct(), "file_name", "left_semi").select(
+        F.col("file_name").alias("first_file"), "line_no", F.col("line").alias("_b"))
     mismatched = (
         a.join(b, ["first_file", "line_no"], "left")
         .where(~F.col("_a").eqNullSafe(F.col("_b")))

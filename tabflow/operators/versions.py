@@ -113,6 +113,9 @@ def merge_batch(spark, batch: DataFrame, table_dir: str, touched: Sequence, colu
     The merged rows are checkpointed to the shared checkpoint folder first, which cuts
     their lineage from the partitions being replaced.
     """
+    from tabflow.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
     rows = batch.select(*columns)
     fs, p = _fs(spark, table_dir)
     if fs.exists(p):

@@ -56,3 +56,9 @@ def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
 
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tabflow/{job}/{digest}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder: the shared one."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
