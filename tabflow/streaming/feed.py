@@ -25,6 +25,7 @@ from tabflow import students as S
 from tabflow.functions import confusion_sums, encode, pass_label, to_int
 from tabflow.ml.models import assemble
 from tabflow.operators import clean, evaluation, feed
+from tabflow.session import path_exists
 
 
 def run(writer: DataStreamWriter, trigger: dict | None = None, bounded: bool = True) -> StreamingQuery:
@@ -93,12 +94,9 @@ def ingest(lines: DataFrame, files: DataFrame, out_dir: str, checkpoint: str,
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Union of the per-batch folders below ``path`` (empty with ``schema`` when none yet)."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id int").parquet(path).drop("batch_id")
 
 
 PARSED_SCHEMA = "file_name string, line_no int, arrived_at timestamp, " + ", ".join(
@@ -215,12 +213,9 @@ def pass_fail_by_district(lines: DataFrame, files: DataFrame, out_path: str, che
 
 def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The snapshot of the newest micro-batch below ``path`` (empty with ``schema`` when none)."""
-    try:
-        snaps = spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    snaps = spark.read.schema(f"{schema}, batch_id int").parquet(path)
     newest = snaps.agg(F.max("batch_id")).collect()[0][0]
     return snaps.where(F.col("batch_id") == newest).drop("batch_id")
 
@@ -301,8 +296,7 @@ def arrivals_hourly(lines: DataFrame, files: DataFrame, out_dir: str, checkpoint
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out_dir}/updates/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return run(writer, trigger, bounded)
@@ -313,10 +307,7 @@ def latest_windows(spark: SparkSession, updates: str) -> DataFrame:
     from tabflow.operators.versions import latest_version
 
     schema = "window_start timestamp, files bigint, data_rows bigint, late_files bigint, batch_id int"
-    try:
-        rows = spark.read.parquet(updates)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema).drop("batch_id")
-        raise
+    if not path_exists(spark, updates):
+        return spark.createDataFrame([], schema).drop("batch_id")
+    rows = spark.read.schema(schema).parquet(updates)
     return latest_version(rows, ["window_start"], ["batch_id"]).drop("batch_id")
