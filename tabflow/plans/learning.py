@@ -59,7 +59,7 @@ def _evaluate(records: DataFrame, runs: Mapping[str, Sequence[tuple[str, Mapping
     return _collect_metrics(records.sparkSession, [(holdout(records, fs), fs, c) for fs, c in runs.items()])
 
 
-FIT_PARALLELISM = 4
+FIT_PARALLELISM = 8
 
 
 def _collect_metrics(spark: SparkSession, plans) -> DataFrame:
