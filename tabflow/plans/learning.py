@@ -65,25 +65,28 @@ FIT_PARALLELISM = 8
 def _collect_metrics(spark: SparkSession, plans) -> DataFrame:
     """Evaluate every candidate, keep the small metrics table, then free the cached examples.
 
-    Candidates of one feature set share its cached split and are fitted concurrently
-    (``FIT_PARALLELISM`` jobs at a time, as MLlib's tuning ``parallelism`` does): an
-    iterative fit issues one small job per iteration, so concurrent fits keep the cluster
-    busy. The table has one row per candidate, so it is brought to the driver and rebuilt
-    as a local DataFrame; the cached train/test sets are released afterwards.
+    All candidates of all feature sets are fitted concurrently (``FIT_PARALLELISM`` jobs
+    at a time, as MLlib's tuning ``parallelism`` does): an iterative fit issues one small
+    job per iteration, so concurrent fits keep the cluster busy; each candidate uses the
+    cached split of its feature set. The table has one row per candidate, so it is
+    brought to the driver and rebuilt as a local DataFrame; the cached train/test sets
+    are released afterwards. Rows keep the order of the candidates.
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    work = [(h, feature_set, model, params) for h, feature_set, candidates in plans for model, params in candidates]
+
+    def one(item):
+        h, feature_set, model, params = item
+        return h.evaluate(feature_set, model, params).select(*METRIC_COLUMNS).collect()
+
     rows = []
-    for h, feature_set, candidates in plans:
-        try:
-            def one(candidate, h=h, feature_set=feature_set):
-                model, params = candidate
-                return h.evaluate(feature_set, model, params).select(*METRIC_COLUMNS).collect()
-
-            with ThreadPoolExecutor(max_workers=min(FIT_PARALLELISM, len(candidates))) as pool:
-                for result in pool.map(one, candidates):
-                    rows += result
-        finally:
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(FIT_PARALLELISM, len(work)))) as pool:
+            for result in pool.map(one, work):
+                rows += result
+    finally:
+        for h, _, _ in plans:
             h.release()
     return spark.createDataFrame(rows, _METRIC_SCHEMA)
 
