@@ -9,6 +9,7 @@ it; when odd, an odd number. Both patterns scan forward without backtracking blo
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -36,14 +37,12 @@ def split_fields(text: Column, sep: str = ";") -> Column:
     then already right: every part holds either no quote or exactly the two that wrap it.
     Only other lines take the quote-aware regular expression.
     """
-    if sep != ";":
-        even = _EVEN_AFTER.replace(";", sep, 1)
-        odd = _ODD_AFTER.replace(";", sep, 1)
-    else:
-        even, odd = _EVEN_AFTER, _ODD_AFTER
-    field = f'(?:"[^"{sep}]*"|[^"{sep}]*)'
-    simple = text.rlike(f"^{field}(?:{sep}{field})*\\z")
-    plain = F.split(text, F.lit(sep), -1)
+    esc = re.escape(sep)
+    even = _EVEN_AFTER.replace(";", esc, 1)
+    odd = _ODD_AFTER.replace(";", esc, 1)
+    field = f'(?:"[^"{esc}]*"|[^"{esc}]*)'
+    simple = text.rlike(f"^{field}(?:{esc}{field})*\\z")
+    plain = F.split(text, F.lit(esc), -1)
     quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
     quoted = F.when(quotes % 2 == 0, F.split(text, even, -1)).otherwise(F.split(text, odd, -1))
     return F.when(simple, plain).otherwise(quoted)

@@ -48,3 +48,14 @@ def test_line_rules(spark):
     assert got[5]["n_fields"] == 20
     assert got[6]["fields"][0] is None
     assert got[2]["fields"][0] == "GP" and got[2]["fields"][32] == "12"
+
+
+def test_split_with_other_separators(spark):
+    from pyspark.sql import functions as F
+
+    from tabflow.functions import split_fields, unquote_fields
+
+    rows = [('a|"b|c"|d',), ("x|y|",), ('"p;q"|r',)]
+    df = spark.createDataFrame(rows, "t string")
+    got = [r[0] for r in df.select(unquote_fields(split_fields(F.col("t"), "|"))).collect()]
+    assert got == [["a", "b|c", "d"], ["x", "y", None], ["p;q", "r"]]
