@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
+    """The folder as the (decoded) qualified path that its files' paths start with."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -24,8 +25,13 @@ def _qualified(spark: SparkSession, path: str) -> str:
 
 
 def file_lines(files: DataFrame, root: str) -> DataFrame:
-    """(file_name, line_no, line) from (file path, whole text) rows; names relative to ``root``."""
-    name = F.url_decode(F.substring(F.col("_path"), len(root) + 1, 1 << 20))
+    """(file_name, line_no, line) from (file path, whole text) rows; names relative to ``root``.
+
+    File paths come percent-encoded: they are decoded first (a literal '+' is kept, which
+    form decoding would turn into a space), then the root is cut off.
+    """
+    decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
+    name = F.substring(decoded, len(root) + 1, 1 << 20)
     parts = F.split(F.col("value"), "\n", -1)
     parts = F.when(F.col("value").endswith("\n"), F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
     return files.select(name.alias("file_name"), F.posexplode(parts).alias("pos", "line")).select(

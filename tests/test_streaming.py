@@ -114,3 +114,13 @@ def test_row_sink_hands_over_every_row(spark, inbox):
     got = spark.read.schema("file_name string, line_no int, school string, sex string").json(f"{out}/*/*.jsonl")
     assert got.count() == 12
     assert got.where((F.col("school") != "0") | (F.col("sex") != "0")).count() == 0
+
+
+def test_file_names_with_spaces_plus_and_percent(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    box = os.path.join(root, "in box")
+    _write(box, "D 1/a+b%c.csv", ["x", "y"], 1_700_000_000)
+    assert {r.file_name for r in read_inbox(spark, box).collect()} == {"D 1/a+b%c.csv"}
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    stream.to_table(read_inbox_stream(spark, box, 1), out, ck)
+    assert {r.file_name for r in spark.read.parquet(out).collect()} == {"D 1/a+b%c.csv"}
