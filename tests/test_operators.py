@@ -102,3 +102,21 @@ def test_cleaning_plan_is_one_scan_without_python(spark, tables_small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_running_totals_equal_a_plain_window(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from tabflow.operators.evaluation import running_totals
+
+    rng = random.Random(7)
+    # Made-up rows: an order key with ties broken by a unique name, and two counts.
+    rows = [(rng.randint(0, 50), f"f{i:04d}", rng.randint(0, 9), rng.randint(0, 3)) for i in range(800)]
+    df = spark.createDataFrame(rows, "t int, name string, a int, b int").repartition(5)
+    got = {(r.t, r.name): (r.a, r.b) for r in running_totals(df, ["t", "name"], ["a", "b"]).collect()}
+    w = Window.orderBy("t", "name").rowsBetween(Window.unboundedPreceding, 0)
+    want = {(r.t, r.name): (r.a, r.b) for r in df.select("t", "name", F.sum("a").over(w).alias("a"),
+                                                         F.sum("b").over(w).alias("b")).collect()}
+    assert got == want
