@@ -104,30 +104,36 @@ def mark_applied(spark, table_dir: str, batch: str) -> None:
 
 
 def merge_batch(spark, batch: DataFrame, table_dir: str, touched: Sequence, columns: Sequence[str],
-                key: Sequence[str] = RECORD_KEY, partition: str = "school_year") -> None:
+                key: Sequence[str] = RECORD_KEY, partition: str = "school_year", batch_name: str = "batch") -> None:
     """Merge one batch into the keyed Parquet table at ``table_dir``.
 
     Only the partitions the batch touches (``touched`` values of ``partition``) are read
     and rewritten (dynamic partition overwrite). Per key, the newest version of stored
     and new rows is kept, so merging the same batch twice leaves the table as it was.
-    The merged rows are checkpointed to the shared checkpoint folder first, which cuts
-    their lineage from the partitions being replaced.
+    The merged rows are first written to a staging folder of this run below the table
+    (``_staging/<batch_name>``, hidden from readers), which cuts their lineage from the
+    partitions being replaced; the staging folder is removed once they are replaced.
+    (A reliable checkpoint would do the same, but its files stay behind for the whole
+    session unless checkpoint cleaning was switched on at start-up.)
     """
-    from tabflow.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     rows = batch.select(*columns)
     fs, p = _fs(spark, table_dir)
     if fs.exists(p):
         stored = spark.read.parquet(table_dir).where(F.col(partition).isin(list(touched))).select(*columns)
         rows = stored.unionByName(rows)
-    merged = latest_version(rows, key).checkpoint(eager=True)
+    staging = f"{table_dir}/_staging/{batch_name}"
+    latest_version(rows, key).write.mode("overwrite").parquet(staging)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Range partitioning on (partition value, key) gives each task rows of mostly one
+        # partition value, so each writes about one file, and AQE sizes the tasks by data.
+        merged = spark.read.parquet(staging).select(*columns).repartitionByRange(partition, *key)
         merged.write.mode("overwrite").partitionBy(partition).parquet(table_dir)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    sfs, sp = _fs(spark, staging)
+    sfs.delete(sp, True)
 
 
 def upsert_by_month(spark, records: DataFrame, table_dir: str, ts: str = "received_at",
@@ -149,7 +155,8 @@ def upsert_by_month(spark, records: DataFrame, table_dir: str, ts: str = "receiv
             m = row["_month"]
             if m in done:
                 continue
-            merge_batch(spark, tagged.where(F.col("_month") == m), table_dir, row["_parts"], columns, key, partition)
+            merge_batch(spark, tagged.where(F.col("_month") == m), table_dir, row["_parts"], columns, key, partition,
+                        batch_name=m)
             mark_applied(spark, table_dir, m)
     finally:
         tagged.unpersist()
