@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabflow import students as S
 from tabflow.operators import clean, feed
-from tabflow.plans.sqltext import q, sql_encode
+from tabflow.plans.sqltext import q, sql_encode, sql_int
 from tabflow.sources.tables import feed_files, feed_lines, spread, student_records
 
 
@@ -202,3 +202,47 @@ SELECT district, CAST(count(*) AS BIGINT) AS files,
        max(epoch_us(arrived_at) - epoch_us(sent_at)) / 3600000000.0 AS max_delay_hours
 FROM feed_files GROUP BY district
 """
+
+
+def feed_vs_history_numeric_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles and outlier shares of each numeric field in the record history against the
+    delivered feed (both typed by the same rules), to catch a sender whose marks or
+    absences shift. Each side is one value histogram, so the work is two scans and two
+    small aggregations."""
+    from tabflow.operators import profile
+
+    fields = S.NUMERIC_FIELDS
+
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        typed = clean.cast_ints(df.select(*fields), fields)
+        box = profile.box_plot_statistics(profile.value_histogram(typed, fields), fields)
+        return box.select(
+            "field",
+            F.col("n").alias(f"{prefix}_n"),
+            *[F.col(c).alias(f"{prefix}_{c}") for c in ("q1", "median", "q3")],
+            F.try_divide(F.col("outliers").cast("double"), F.col("n")).alias(f"{prefix}_outlier_share"),
+        )
+
+    hist = side(student_records(spark, tables_dir), "history")
+    fed = side(parse_feed_lines(spark, tables_dir), "feed")
+    return hist.join(fed, "field").withColumn("median_diff", F.col("feed_median") - F.col("history_median"))
+
+
+def _numeric_drift_sql() -> str:
+    from tabflow.plans.profiling import _box_sql
+    from tabflow.plans.sqltext import ALL_META, typed_fields
+
+    typed_feed = ", ".join(f"{sql_int(f)} AS {q(f)}" for f in S.NUMERIC_FIELDS)
+    hist = _box_sql(f"typed AS (SELECT {ALL_META}, {typed_fields()} FROM student_records)")
+    fed = _box_sql(f"{PARSED_ROWS_CTE}, typed AS (SELECT {typed_feed} FROM parsed)")
+
+    def cols(prefix: str) -> str:
+        return (f"field, n AS {prefix}_n, q1 AS {prefix}_q1, median AS {prefix}_median, q3 AS {prefix}_q3, "
+                f"CASE WHEN n = 0 THEN NULL ELSE CAST(outliers AS DOUBLE) / n END AS {prefix}_outlier_share")
+
+    return (f"SELECT h.*, f.feed_n, f.feed_q1, f.feed_median, f.feed_q3, f.feed_outlier_share, "
+            f"f.feed_median - h.history_median AS median_diff "
+            f"FROM (SELECT {cols('history')} FROM ({hist})) h JOIN (SELECT {cols('feed')} FROM ({fed})) f USING (field)")
+
+
+FEED_VS_HISTORY_NUMERIC_DRIFT_SQL = _numeric_drift_sql()

@@ -106,24 +106,24 @@ def box_plot_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.box_plot_statistics(hist, S.NUMERIC_FIELDS)
 
 
-def _box_sql() -> str:
+def _box_sql(source_cte: str | None = None) -> str:
     long_num = " UNION ALL ".join(f"SELECT '{f}' AS field, {q(f)} AS value FROM typed" for f in S.NUMERIC_FIELDS)
     names = ", ".join(f"('{f}')" for f in S.NUMERIC_FIELDS)
     return f"""
-WITH {typed_cte()}, l AS ({long_num}), v AS (SELECT * FROM l WHERE value IS NOT NULL),
-qs AS (SELECT field, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
-              quantile_cont(value, 0.75) AS q3 FROM v GROUP BY field),
-f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM qs),
-w AS (SELECT v.field, min(value) FILTER (WHERE value >= lower_fence) AS lower_whisker,
-             max(value) FILTER (WHERE value <= upper_fence) AS upper_whisker,
-             count(*) FILTER (WHERE value < lower_fence OR value > upper_fence) AS outliers
-      FROM v JOIN f USING (field) GROUP BY v.field),
-names AS (SELECT * FROM (VALUES {names}) AS t(field))
-SELECT names.field, CAST(coalesce(f.n, 0) AS BIGINT) AS n, CAST(q1 AS DOUBLE) AS q1, CAST(median AS DOUBLE) AS median,
+WITH {source_cte or typed_cte()}, bl AS ({long_num}), bv AS (SELECT * FROM bl WHERE value IS NOT NULL),
+bq AS (SELECT field, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+              quantile_cont(value, 0.75) AS q3 FROM bv GROUP BY field),
+bf AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM bq),
+bw AS (SELECT bv.field, min(value) FILTER (WHERE value >= lower_fence) AS lower_whisker,
+              max(value) FILTER (WHERE value <= upper_fence) AS upper_whisker,
+              count(*) FILTER (WHERE value < lower_fence OR value > upper_fence) AS outliers
+       FROM bv JOIN bf USING (field) GROUP BY bv.field),
+bnames AS (SELECT * FROM (VALUES {names}) AS t(field))
+SELECT bnames.field, CAST(coalesce(bf.n, 0) AS BIGINT) AS n, CAST(q1 AS DOUBLE) AS q1, CAST(median AS DOUBLE) AS median,
        CAST(q3 AS DOUBLE) AS q3, CAST(iqr AS DOUBLE) AS iqr, CAST(lower_fence AS DOUBLE) AS lower_fence,
        CAST(upper_fence AS DOUBLE) AS upper_fence, CAST(lower_whisker AS INTEGER) AS lower_whisker,
        CAST(upper_whisker AS INTEGER) AS upper_whisker, CAST(coalesce(outliers, 0) AS BIGINT) AS outliers
-FROM names LEFT JOIN f USING (field) LEFT JOIN w USING (field)
+FROM bnames LEFT JOIN bf USING (field) LEFT JOIN bw USING (field)
 """
 
 

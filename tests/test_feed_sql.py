@@ -18,6 +18,7 @@ CASES = [
     (P.feed_arrivals_hourly, P.FEED_ARRIVALS_HOURLY_SQL),
     (P.feed_vs_history_drift, P.FEED_VS_HISTORY_DRIFT_SQL),
     (P.late_files_by_district, P.LATE_FILES_BY_DISTRICT_SQL),
+    (P.feed_vs_history_numeric_drift, P.FEED_VS_HISTORY_NUMERIC_DRIFT_SQL),
 ]
 
 
