@@ -224,12 +224,25 @@ def train_scoring_model(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     paths = {"svm": f"{out}/svm", "raw": f"{out}/raw", "clean": clean_path}
     save_overwrite(svm, paths["svm"])
     save_overwrite(raw_row_model(svm, S.SCORING_FEATURES), paths["raw"])
+    _TRAINED[(spark.sparkContext.applicationId, tables_dir.rstrip("/"))] = paths
     return paths
 
 
+_TRAINED: dict[tuple[str, str], dict[str, str]] = {}
+
+
+def saved_scoring_model(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """Paths of the scoring model saved for these tables in this Spark application,
+    training and saving it first if that has not happened yet."""
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    if key not in _TRAINED:
+        _TRAINED[key] = train_scoring_model(spark, tables_dir)
+    return _TRAINED[key]
+
+
 def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of the fitted scoring SVM next to those of its saved and reloaded copy."""
-    out = scoring_model_dir(spark, tables_dir)
+    out = job_dir(spark, "save_and_reload_model", tables_dir)
     clean_path, _ = R.write_clean_records(student_records(spark, tables_dir), f"{out}/clean_records")
     rows = M.assemble(R.read_clean_records(spark, clean_path), S.SCORING_FEATURES, keep=["student_id", "school_year"])
     svm = M.estimator("svm", S.SCORING_SVM).fit(rows)
@@ -243,14 +256,14 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_row_scoring_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows scored by the saved raw-row model (cleaning inside the model, no final mark needed)."""
-    paths = train_scoring_model(spark, tables_dir)
+    paths = saved_scoring_model(spark, tables_dir)
     model = PipelineModel.load(paths["raw"])
     return model.transform(parse_feed_lines(spark, tables_dir)).select("file_name", "line_no", "prediction")
 
 
 def batch_scoring_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest version of every student-year, cleaned without needing a final mark, scored by the saved SVM."""
-    paths = train_scoring_model(spark, tables_dir)
+    paths = saved_scoring_model(spark, tables_dir)
     model = LinearSVCModel.load(paths["svm"])
     latest = versions.latest_version(student_records(spark, tables_dir))
     ex = clean.cleaned_examples(latest, S.SCORING_FEATURES, require_label=False)
