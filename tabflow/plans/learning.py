@@ -184,10 +184,16 @@ def single_model_train_evaluate(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def score_based_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ROC area from continuous scores next to the hard-prediction area, for the three base models."""
+    """ROC area from continuous scores next to the hard-prediction area, for the three base models.
+
+    The three models are fitted concurrently on the shared cached split; each gives one
+    row, so the small table is kept and the cache released.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     h = holdout(student_records(spark, tables_dir), "base")
-    rows, schema = [], None
-    for model in FAMILIES:
+
+    def one(model: str):
         fitted = h.fit(model, S.STUDY_CHOICES["base"][model])
         pred = M.class_one_score(fitted.transform(h.test))
         auc = M.auc_from_scores(pred, S.LABEL)
@@ -197,10 +203,16 @@ def score_based_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
             hard.select(F.lit(None).cast("double").alias("auc_score"), "auc_hard"))
         row = both.agg(F.max("auc_score").alias("auc_score"), F.max("auc_hard").alias("auc_hard")).select(
             F.lit(model).alias("model"), F.lit(h.n_test).cast("bigint").alias("n_test"), "auc_score", "auc_hard")
-        schema = row.schema
-        rows += row.collect()
-    h.release()
-    return spark.createDataFrame(rows, schema)
+        return row.collect()
+
+    rows = []
+    try:
+        with ThreadPoolExecutor(max_workers=len(FAMILIES)) as pool:
+            for result in pool.map(one, FAMILIES):
+                rows += result
+    finally:
+        h.release()
+    return spark.createDataFrame(rows, "model string, n_test bigint, auc_score double, auc_hard double")
 
 
 # Models for scoring the feed: a linear SVM on the clean table, features base + G1, G2 labels.
