@@ -1,8 +1,9 @@
 """Profiling operators: shape, nulls, rule counts, statistics, modes, box plots, correlations.
 
-The number of table scans does not grow with the number of columns: every per-column
-figure is one aggregate expression inside a single ``agg``, and the one-row result is
-unpivoted with ``inline`` over a literal array of structs (no join, no driver loop).
+The number of table scans does not grow with the number of columns: per-column counts
+are aggregate expressions inside a single ``agg``, and the one-row result is unpivoted
+with ``inline`` over a literal array of structs (no join, no driver loop); wider figures
+are aggregated over unpivoted (field, value) rows.
 Distribution figures (modes, exact quantiles, whiskers) come from one value histogram
 per field, built by a map-side combined ``groupBy(field, value)``; the histogram holds
 one row per distinct value, so the per-field work afterwards is bounded by the number
@@ -62,18 +63,19 @@ def label_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def summary_statistics(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Count, mean, sample standard deviation, min and max per field, nulls ignored."""
-    aggs = []
-    for i, f in enumerate(fields):
-        c = F.col(f)
-        aggs += [F.count(c).alias(f"_n{i}"), F.avg(c).alias(f"_a{i}"), F.stddev_samp(c).alias(f"_s{i}"),
-                 F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
-    rows = [
-        F.struct(F.lit(f).alias("field"), F.col(f"_n{i}").alias("n"), F.col(f"_a{i}").alias("mean"),
-                 F.col(f"_s{i}").alias("stddev"), F.col(f"_lo{i}").alias("min"), F.col(f"_hi{i}").alias("max"))
-        for i, f in enumerate(fields)
-    ]
-    return df.agg(*aggs).select(_inline(rows))
+    """Count, mean, sample standard deviation, min and max per field, nulls ignored.
+
+    The fields are unpivoted to (field, value) and aggregated by field: five aggregates
+    over a handful of groups, which whole-stage code generation compiles. (One wide
+    aggregate of five figures per field has more outputs than code generation accepts and
+    would run interpreted.) Every field gets a row; one without values has n = 0 and null
+    figures.
+    """
+    v = F.col("value")
+    return long_values(df, fields).groupBy("field").agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
+        F.min(v).alias("min"), F.max(v).alias("max"),
+    )
 
 
 def value_histogram(df: DataFrame, fields: Sequence[str]) -> DataFrame:
