@@ -139,8 +139,10 @@ def batch_classification_study(spark: SparkSession, tables_dir: str) -> DataFram
     """The full batch study, with its side reports and written metrics table.
 
     Reports the null audit of the raw records and the outlier rule counts of the typed
-    records, cleans once (the cleaned, labelled rows are persisted and shared by both
-    feature sets), then trains and tests the chosen three models on base and g1.
+    records, then trains and tests the chosen three models on base and g1. The typed
+    records are computed once and cached; both feature sets clean them with filters over
+    that cache, and each caches its own balanced, split examples for its fits. The
+    six-row metrics table is written below the job's folder and read back.
     """
     from pyspark import StorageLevel
 
