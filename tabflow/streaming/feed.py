@@ -43,18 +43,6 @@ def run(writer: DataStreamWriter, trigger: dict | None = None, bounded: bool = T
     return query
 
 
-def classified_stream(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Classified feed lines, with ``arrived_at`` and ``district`` of the file when ``files`` is given.
-
-    ``files`` is a static table (one row per delivered file); the stream-static join is
-    planned by Spark (broadcast when small, shuffled otherwise).
-    """
-    out = feed.classify_lines(lines)
-    if files is not None:
-        out = out.join(files.select("file_name", "arrived_at", "district"), "file_name", "left")
-    return out
-
-
 def _write_batch(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -193,9 +181,14 @@ def pass_fail_by_district(lines: DataFrame, files: DataFrame, out_path: str, che
     The state lives in the checkpoint. Each micro-batch writes the full current result
     (one row per district) as its own snapshot folder, overwrite by batch id, so a rerun
     batch writes the same snapshot again and a failed write never hides the previous
-    one; ``latest_snapshot`` reads the newest.
+    one; ``latest_snapshot`` reads the newest. The district of a line comes from a
+    stream-static join with the file table; its two needed columns are cached once, so
+    micro-batches read them from memory rather than storage (released after a bounded
+    run; an unbounded run leaves them cached while it runs).
     """
-    rows = feed.data_rows(classified_stream(lines, files), keep=("file_name", "line_no", "district"))
+    facts = files.select("file_name", "district").persist(StorageLevel.MEMORY_AND_DISK)
+    classified = feed.classify_lines(lines).join(facts, "file_name", "left")
+    rows = feed.data_rows(classified, keep=("file_name", "line_no", "district"))
     g3 = to_int(F.col("G3"))
     counts = rows.groupBy("district").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -208,7 +201,10 @@ def pass_fail_by_district(lines: DataFrame, files: DataFrame, out_path: str, che
         batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return run(writer, trigger, bounded)
+    query = run(writer, trigger, bounded)
+    if bounded:
+        facts.unpersist()
+    return query
 
 
 def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
