@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, versions, profiling, sampling, evaluation and feed files."""
