@@ -124,3 +124,14 @@ def test_file_names_with_spaces_plus_and_percent(spark):
     out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
     stream.to_table(read_inbox_stream(spark, box, 1), out, ck)
     assert {r.file_name for r in spark.read.parquet(out).collect()} == {"D 1/a+b%c.csv"}
+
+
+def test_file_facts_attach_per_batch(spark):
+    batch = spark.createDataFrame([("a.csv", 1), ("a.csv", 2), ("zz.csv", 1)], "file_name string, line_no int")
+    files = spark.createDataFrame(
+        [("a.csv", "2025-01-01 10:00:00"), ("b.csv", "2025-01-02 10:00:00")], "file_name string, arrived_at string"
+    ).withColumn("arrived_at", F.to_timestamp("arrived_at"))
+    got = {(r.file_name, r.line_no): r.arrived_at for r in stream.with_file_facts(batch, files).collect()}
+    assert got[("a.csv", 1)] is not None and got[("a.csv", 2)] == got[("a.csv", 1)]
+    assert got[("zz.csv", 1)] is None
+    assert len(got) == 3
