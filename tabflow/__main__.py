@@ -1,10 +1,11 @@
 """Run one job over a folder of stored tables from the command line.
 
     python -m tabflow list
-    python -m tabflow <job> <tables_dir> [--out <folder>] [--show <rows>]
+    python -m tabflow <job> <tables_dir> [--inbox <folder>] [--out <folder>] [--show <rows>]
 
 A job is any function of (spark, tables_dir) in ``tabflow.plans``; with ``--out`` its
-result is written as Parquet, otherwise the first rows are shown.
+result is written as Parquet, otherwise the first rows are shown. Stream jobs read the
+feed files below ``--inbox``.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from tabflow.plans import feed, learning, profiling, records, sampling
+from tabflow.plans import feed, learning, profiling, records, sampling, streams
 
-MODULES = (records, profiling, sampling, feed, learning)
+MODULES = (records, profiling, sampling, feed, learning, streams)
 
 
 def jobs() -> dict:
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tabflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet")
+    parser.add_argument("--inbox", help="folder of delivered feed files, for stream jobs")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
@@ -53,7 +55,11 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession() or local_session()
-    result = available[args.job](spark, args.tables_dir)
+    job = available[args.job]
+    inbox = [args.inbox] if "inbox" in inspect.signature(job).parameters else []
+    if inbox == [None]:
+        parser.error(f"{args.job} needs --inbox")
+    result = job(spark, args.tables_dir, *inbox)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -1,10 +1,7 @@
 """Parsing one delimited text line into fields, as native expressions.
 
 A field separator is a ``;`` that stands outside double quotes, reading the line from
-the left: a ``;`` separates when an even number of quotes precede it. Java regular
-expressions cannot look behind without bound, so the split looks ahead instead: when
-the line holds an even number of quotes, a separator has an even number of quotes after
-it; when odd, an odd number. Both patterns scan forward without backtracking blow-up.
+the left: a ``;`` separates when an even number of quotes precede it.
 """
 
 from __future__ import annotations
@@ -17,8 +14,8 @@ from pyspark.sql import functions as F
 
 BOM = "﻿"
 
-_EVEN_AFTER = ';(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
-_ODD_AFTER = ';(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*\\z)'
+#: Stands for a separator outside quotes, with a letter after it.
+MARK = "\x01"
 
 
 def strip_cr(line: Column) -> Column:
@@ -34,17 +31,18 @@ def split_fields(text: Column, sep: str = ";") -> Column:
     """Split on ``sep`` outside double quotes; returns the raw (still quoted) fields.
 
     Most lines quote only whole fields without a separator inside, and a plain split is
-    then already right: every part holds either no quote or exactly the two that wrap it.
-    Only other lines take the quote-aware regular expression.
+    then already right. In other lines the separators outside quotes are first replaced by
+    a mark. The time taken grows with the line's length only, whatever it holds.
     """
     esc = re.escape(sep)
-    even = _EVEN_AFTER.replace(";", esc, 1)
-    odd = _ODD_AFTER.replace(";", esc, 1)
-    field = f'(?:"[^"{esc}]*"|[^"{esc}]*)'
-    simple = text.rlike(f"^{field}(?:{esc}{field})*\\z")
+    field = f'(?:"[^"{esc}]*+"|[^"{esc}]*+)'
+    simple = text.rlike(f"^{field}(?:{esc}{field})*+\\z")
     plain = F.split(text, F.lit(esc), -1)
-    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
-    quoted = F.when(quotes % 2 == 0, F.split(text, even, -1)).otherwise(F.split(text, odd, -1))
+    # A mark that the line holds already is told apart by the letter after it.
+    parts = F.split(F.replace(text, F.lit(MARK), F.lit(f"{MARK}t")), F.lit('"'), -1)
+    marked = F.transform(parts, lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(sep), F.lit(f"{MARK}s"))).otherwise(part))
+    fields = F.split(F.array_join(marked, '"'), F.lit(f"{MARK}s"), -1)
+    quoted = F.transform(fields, lambda f: F.replace(f, F.lit(f"{MARK}t"), F.lit(MARK)))
     return F.when(simple, plain).otherwise(quoted)
 
 

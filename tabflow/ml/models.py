@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark import StorageLevel
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tabflow import students as S
 from tabflow.functions import confusion_sums, metric_columns
-from tabflow.operators.evaluation import running_totals
 
 FEATURES = "features"
 
@@ -70,25 +70,19 @@ def holdout_row(model: Transformer, test: DataFrame, label: str, tags: Mapping[s
     ).withColumns(metric_columns())
 
 
-SMALL_FIT_PARTITIONS = 4
-
-
 class Holdout:
     """A persisted train/test pair of assembled examples for one feature set.
 
     ``tagged`` holds every example once with a ``split`` column ('train' or 'test'). It is
-    computed and cached once; the two sets are filters over the cache. A small set read
-    by one or two scan tasks is hash-partitioned on ``key`` (deterministic on
-    recomputation) into a handful of partitions: enough to fit in parallel, and few
-    enough that MLlib's depth-2 tree aggregation needs no intermediate stage in each
-    iteration. Large sets keep their partitioning.
+    computed and cached once; the two sets are filters over the cache. Examples are dealt
+    out by ``key`` over a fixed number of partitions and sorted there, because tree
+    induction depends on both: a fit gives the same model on any number of cores. Raise
+    ``partitions`` for training sets that do not fit eight tasks.
     """
 
-    def __init__(self, tagged: DataFrame, key: Sequence[str], label: str = S.LABEL):
-        from tabflow.sources.tables import spread
-
+    def __init__(self, tagged: DataFrame, key: Sequence[str], label: str = S.LABEL, partitions: int = 8):
         self.label = label
-        self.tagged = spread(tagged, *key, partitions=SMALL_FIT_PARTITIONS).persist(StorageLevel.MEMORY_AND_DISK)
+        self.tagged = tagged.repartition(partitions, *key).sortWithinPartitions(*key).persist(StorageLevel.MEMORY_AND_DISK)
         counts = {r["split"]: r["count"] for r in self.tagged.groupBy("split").count().collect()}
         self.n_train, self.n_test = counts.get("train", 0), counts.get("test", 0)
         self.train = self.tagged.where(F.col("split") == "train")
@@ -111,19 +105,13 @@ def class_one_score(pred: DataFrame) -> DataFrame:
     return pred.withColumn("score", vector_to_array("rawPrediction")[1])
 
 
-def auc_from_scores(scored: DataFrame, label: str) -> DataFrame:
-    """Area under the ROC curve of ``score`` against a 0/1 label, ties sharing credit.
+def auc_from_scores(scored: DataFrame, label: str, score: str = "score") -> float | None:
+    """Exact area under the ROC curve of ``score`` against a 0/1 label, ties sharing credit.
 
-    AUC = P(score of a positive > score of a negative) + P(equal) / 2. Rows are reduced
-    to one row per distinct score (positives, negatives), negatives below each score are
-    a running sum over the distinct scores (a range-partitioned prefix sum), and the
-    area is one more aggregation. One row: auc_score, null without both classes.
+    Null without both classes.
     """
-    per_score = scored.groupBy("score").agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
-    )
-    cum = running_totals(per_score.withColumn("cum_neg", F.col("neg")), ["score"], ["cum_neg"])
-    credit = F.col("pos") * ((F.col("cum_neg") - F.col("neg")) + F.col("neg") * 0.5)
-    return cum.agg(
-        F.try_divide(F.sum(credit), F.sum("pos").cast("double") * F.sum("neg")).alias("auc_score")
-    )
+    rows = scored.where(F.col(label).isNotNull() & F.col(score).isNotNull()).select(
+        F.col(label).cast("double").alias("label"), F.col(score).cast("double").alias("score"))
+    if rows.select("label").distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(rows)

@@ -235,7 +235,9 @@ def _gram_sums(df: DataFrame, fields: Sequence[str]) -> DataFrame:
             yield pd.DataFrame({"g": [acc]})
 
     values = df.select(*[F.col(f).cast("double").alias(n) for f, n in zip(fields, names)])
-    parts = values.mapInPandas(partial_sums, "g array<double>")
+    # A row of zeros, so that an empty table has sums too.
+    zeros = df.sparkSession.range(1).select(F.array_repeat(F.lit(0.0), 4 * len(fields) ** 2).alias("g"))
+    parts = values.mapInPandas(partial_sums, "g array<double>").union(zeros)
     return parts.select(vector_to_array(Summarizer.sum(array_to_vector(F.col("g")))).alias("g"))
 
 
@@ -271,6 +273,23 @@ def pearson(df: DataFrame, pairs: Sequence[tuple[str, str]], with_n: bool = True
     return out.select(*cols, r.alias("r"))
 
 
+def pearson_of_few(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Like ``pearson``, from built-in aggregates: the faster way for a handful of pairs."""
+    sums = []
+    for k, (a, b) in enumerate(pairs):
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        x, y = (F.when(both, F.col(c).cast("double")) for c in (a, b))
+        parts = {"n": F.count(x), "a": F.sum(x), "b": F.sum(y), "aa": F.sum(x * x), "bb": F.sum(y * y), "ab": F.sum(x * y)}
+        sums += [v.alias(f"{name}{k}") for name, v in parts.items()]
+    rows = []
+    for k, (a, b) in enumerate(pairs):
+        n, sa, sb, saa, sbb, sab = (F.col(f"{name}{k}") for name in ("n", "a", "b", "aa", "bb", "ab"))
+        va, vb = n * saa - sa * sa, n * sbb - sb * sb
+        r = F.when((n >= 2) & (va > 0) & (vb > 0), (n * sab - sa * sb) / F.sqrt(va * vb))
+        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), n.alias("n"), r.alias("r")))
+    return df.agg(*sums).select(F.inline(F.array(*rows)))
+
+
 def correlation_matrix(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Every ordered pair of ``fields`` (both orders computed from the same sums).
 

@@ -2,11 +2,7 @@
 
 Records arrive more than once: the same export line loaded twice (an exact repeat) and
 a student-year re-sent later with changed marks (a new version). These operators are
-aggregations keyed on the record key, so each one is a single shuffle after a map-side
-partial aggregation: a key that holds a large share of all rows is first reduced on
-every map task and never gathered as raw rows into one task. (Inputs scanned by fewer
-tasks than there are cores are first hash-partitioned on the key by ``spread``; that
-partitioning already serves the aggregation, so no second shuffle follows.)
+aggregations keyed on the record key, each with a single shuffle.
 """
 
 from __future__ import annotations
@@ -15,8 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tabflow.sources.tables import spread
+from pyspark.sql.types import StringType, StructField, StructType
 
 RECORD_KEY = ("student_id", "school_year")
 VERSION_ORDER = ("received_at", "source_file", "line_no")
@@ -24,7 +19,7 @@ VERSION_ORDER = ("received_at", "source_file", "line_no")
 
 def dedupe_exact(df: DataFrame) -> DataFrame:
     """Distinct rows over every column (nulls equal, text compared exactly)."""
-    return spread(df, *df.columns).distinct()
+    return df.distinct()
 
 
 def latest_version(
@@ -32,12 +27,12 @@ def latest_version(
 ) -> DataFrame:
     """One row per key: the row greatest in ``order`` (latest received, then file, then line).
 
-    ``max`` over a struct that leads with the order columns picks the whole winning row
-    in one aggregation; partial maxima are taken on the map side before the shuffle.
+    ``max`` over a struct that leads with the order columns picks the whole winning row.
+    Nearly all keys are unique, so rows are dealt out by key first: one shuffle and one sort.
     """
     rest = [c for c in df.columns if c not in key and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_v")
-    out = spread(df, *key).groupBy(*key).agg(best)
+    out = df.repartition(*key).groupBy(*key).agg(best)
     return out.select(*[F.col(f"_v.{c}").alias(c) if c not in key else F.col(c) for c in df.columns])
 
 
@@ -89,75 +84,43 @@ def _fs(spark, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def applied_batches(spark, table_dir: str) -> set[str]:
-    """Batches already merged into the keyed table at ``table_dir`` (its marker files)."""
+def applied_batches(spark, table_dir: str) -> dict[str, str]:
+    """Content mark of each month merged into the table at ``table_dir`` (its marker files)."""
     fs, p = _fs(spark, f"{table_dir}/_applied")
     if not fs.exists(p):
-        return set()
-    return {st.getPath().getName() for st in fs.listStatus(p)}
-
-
-def mark_applied(spark, table_dir: str, batch: str) -> None:
-    """Record that ``batch`` is merged: an empty marker file, written after the data."""
-    fs, p = _fs(spark, f"{table_dir}/_applied/{batch}")
-    fs.create(p, True).close()
+        return {}
+    newest = sorted(fs.listStatus(p), key=lambda st: (st.getModificationTime(), st.getPath().getName()))
+    return dict(st.getPath().getName().split("_", 1) for st in newest)
 
 
-def merge_batch(spark, batch: DataFrame, table_dir: str, touched: Sequence, columns: Sequence[str],
-                key: Sequence[str] = RECORD_KEY, partition: str = "school_year", batch_name: str = "batch") -> None:
-    """Merge one batch into the keyed Parquet table at ``table_dir``.
-
-    Only the partitions the batch touches (``touched`` values of ``partition``) are read
-    and rewritten (dynamic partition overwrite). Per key, the newest version of stored
-    and new rows is kept, so merging the same batch twice leaves the table as it was.
-    The merged rows are first written to a staging folder of this run below the table
-    (``_staging/<batch_name>``, hidden from readers), which cuts their lineage from the
-    partitions being replaced; the staging folder is removed once they are replaced.
-    (A reliable checkpoint would do the same, but its files stay behind for the whole
-    session unless checkpoint cleaning was switched on at start-up.)
-    """
-    rows = batch.select(*columns)
-    fs, p = _fs(spark, table_dir)
-    if fs.exists(p):
-        stored = spark.read.parquet(table_dir).where(F.col(partition).isin(list(touched))).select(*columns)
-        rows = stored.unionByName(rows)
-    staging = f"{table_dir}/_staging/{batch_name}"
-    latest_version(rows, key).write.mode("overwrite").parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    try:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        # Range partitioning on (partition value, key) gives each task rows of mostly one
-        # partition value, so each writes about one file, and AQE sizes the tasks by data.
-        merged = spark.read.parquet(staging).select(*columns).repartitionByRange(partition, *key)
-        merged.write.mode("overwrite").partitionBy(partition).parquet(table_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    sfs, sp = _fs(spark, staging)
-    sfs.delete(sp, True)
+def read_keyed(spark, table_dir: str, schema, key: Sequence[str] = RECORD_KEY) -> DataFrame:
+    """The keyed table: of each key, the newest version that any month holds."""
+    stored = spark.read.schema(StructType([*schema.fields, StructField("batch", StringType())])).parquet(f"{table_dir}/months").drop("batch")
+    return latest_version(stored, key)
 
 
 def upsert_by_month(spark, records: DataFrame, table_dir: str, ts: str = "received_at",
-                    key: Sequence[str] = RECORD_KEY, partition: str = "school_year") -> DataFrame:
-    """Apply ``records`` month by month (UTC months of ``ts``, in order) to a keyed table.
-
-    The months and the partitions each touches come from one aggregation. Months already
-    marked as applied are skipped, so a stopped run resumes after the last applied month,
-    and a month re-run by hand changes nothing. Returns the final table.
+                    key: Sequence[str] = RECORD_KEY) -> DataFrame:
+    """Merge ``records`` into a keyed table, one batch for each UTC month of ``ts``; returns the table.
+
+    The table keeps one partition for each month, with that month's newest version of each
+    key; a read takes the newest over all months. So a merge reads and writes its own month
+    only, however many older rows it replaces. A month is merged again when its rows are
+    not those merged before (it was still filling), told by their number and the sum of
+    their hashes; otherwise it is left alone. A month is marked once it is written, so a
+    stopped run goes on where it stopped, and a month written twice is the same.
     """
-    from pyspark import StorageLevel
-
-    columns = records.columns
-    tagged = records.withColumn("_month", month_of(ts)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        plan = tagged.groupBy("_month").agg(F.collect_set(partition).alias("_parts")).collect()
-        done = applied_batches(spark, table_dir)
-        for row in sorted(plan, key=lambda r: r["_month"]):
-            m = row["_month"]
-            if m in done:
-                continue
-            merge_batch(spark, tagged.where(F.col("_month") == m), table_dir, row["_parts"], columns, key, partition,
-                        batch_name=m)
-            mark_applied(spark, table_dir, m)
-    finally:
-        tagged.unpersist()
-    return spark.read.parquet(table_dir).select(*columns)
+    tagged = records.withColumn("batch", F.coalesce(month_of(ts), F.lit("none")))
+    content = F.concat_ws("_", F.count("*"), F.sum(F.xxhash64(*records.columns).cast("decimal(38,0)")))
+    found = {r.batch: r.content for r in tagged.groupBy("batch").agg(content.alias("content")).collect()}
+    done = applied_batches(spark, table_dir)
+    due = sorted(b for b, mark in found.items() if done.get(b) != mark)
+    if due or not found:
+        rows = latest_version(tagged.where(F.col("batch").isin(due)), [*key, "batch"])
+        # Rows of a month meet in few tasks, so a month has few files.
+        rows.repartitionByRange("batch", *key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("batch").parquet(f"{table_dir}/months")
+        for batch in due:
+            fs, p = _fs(spark, f"{table_dir}/_applied/{batch}_{found[batch]}")
+            fs.create(p, True).close()
+    return read_keyed(spark, table_dir, records.schema, key).select(*records.columns)

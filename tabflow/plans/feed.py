@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tabflow import students as S
 from tabflow.operators import clean, feed
 from tabflow.plans.sqltext import q, sql_encode, sql_int
-from tabflow.sources.tables import feed_files, feed_lines, spread, student_records
+from tabflow.sources.tables import feed_files, feed_lines, student_records
 
 
 def classified_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored feed line, classified (parsing is the heavy step, so it is spread)."""
-    return feed.classify_lines(spread(feed_lines(spark, tables_dir), "file_name", "line_no"))
+    """Every stored feed line, classified."""
+    return feed.classify_lines(feed_lines(spark, tables_dir))
 
 
 def parse_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,9 +139,9 @@ def batch_classification_study(spark: SparkSession, tables_dir: str) -> DataFram
     """The full batch study, with its side reports and written metrics table.
 
     Reports the null audit of the raw records and the outlier rule counts of the typed
-    records, then trains and tests the chosen three models on base and g1. The typed
-    records are computed once and cached; both feature sets clean them with filters over
-    that cache, and each caches its own balanced, split examples for its fits. The
+    records, then trains and tests the chosen three models on base and g1. The labelled,
+    outlier-free records are cached for both feature sets, and each caches its own
+    balanced, split examples for its fits. The
     six-row metrics table is written below the job's folder and read back.
     """
     from pyspark import StorageLevel
@@ -149,25 +149,26 @@ def batch_classification_study(spark: SparkSession, tables_dir: str) -> DataFram
     out_dir = job_dir(spark, "batch_classification_study", tables_dir)
     records = student_records(spark, tables_dir)
     profile.null_audit(records).write.mode("overwrite").parquet(f"{out_dir}/null_audit")
-    typed = clean.typed(records).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = clean.typed(records)
+    profile.rule_counts(typed, S.OUTLIER_RULES).write.mode("overwrite").parquet(f"{out_dir}/outlier_rule_counts")
+    cleaned = clean.remove_outliers(clean.label_marks(typed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        profile.rule_counts(typed, S.OUTLIER_RULES).write.mode("overwrite").parquet(f"{out_dir}/outlier_rule_counts")
         runs = {fs: [(m, S.STUDY_CHOICES[fs][m]) for m in FAMILIES] for fs in ("base", "g1")}
-        table = _evaluate_typed(typed, runs)
+        table = _evaluate_cleaned(cleaned, runs)
         table.write.mode("overwrite").parquet(f"{out_dir}/metrics")
     finally:
-        typed.unpersist()
+        cleaned.unpersist()
     return spark.read.parquet(f"{out_dir}/metrics")
 
 
-def _evaluate_typed(typed: DataFrame, runs) -> DataFrame:
+def _evaluate_cleaned(cleaned: DataFrame, runs) -> DataFrame:
     plans = []
     for feature_set, candidates in runs.items():
         features = S.FEATURE_SETS[feature_set]
-        ex = clean.drop_incomplete(clean.remove_outliers(clean.label_marks(typed)), list(features) + [S.LABEL])
+        ex = clean.drop_incomplete(cleaned, list(features) + [S.LABEL])
         balanced = sampling.balance_classes(ex, S.LABEL, S.BALANCE_SEED, LINE_KEY)
         plans.append((_holdout_of(balanced, features, S.SPLIT_SEEDS[feature_set]), feature_set, candidates))
-    return _collect_metrics(typed.sparkSession, plans)
+    return _collect_metrics(cleaned.sparkSession, plans)
 
 
 def single_model_train_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,14 +199,8 @@ def score_based_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     def one(model: str):
         fitted = h.fit(model, S.STUDY_CHOICES["base"][model])
         pred = M.class_one_score(fitted.transform(h.test))
-        auc = M.auc_from_scores(pred, S.LABEL)
-        hard = evaluation.confusion_metrics(pred, S.LABEL, "prediction").select("auc_hard")
-        # Two one-row results side by side: stack them and take the non-null of each column.
-        both = auc.select("auc_score", F.lit(None).cast("double").alias("auc_hard")).unionByName(
-            hard.select(F.lit(None).cast("double").alias("auc_score"), "auc_hard"))
-        row = both.agg(F.max("auc_score").alias("auc_score"), F.max("auc_hard").alias("auc_hard")).select(
-            F.lit(model).alias("model"), F.lit(h.n_test).cast("bigint").alias("n_test"), "auc_score", "auc_hard")
-        return row.collect()
+        hard = evaluation.confusion_metrics(pred, S.LABEL, "prediction").first()["auc_hard"]
+        return [(model, h.n_test, M.auc_from_scores(pred, S.LABEL), hard)]
 
     rows = []
     try:
@@ -231,7 +226,7 @@ def train_scoring_model(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     Both are saved with overwrite; the paths are returned.
     """
     out = scoring_model_dir(spark, tables_dir)
-    clean_path, _ = R.write_clean_records(student_records(spark, tables_dir), f"{out}/clean_records")
+    clean_path = R.write_clean_records(student_records(spark, tables_dir), f"{out}/clean_records")
     rows = R.read_clean_records(spark, clean_path)
     train = M.assemble(rows, S.SCORING_FEATURES)
     svm = M.estimator("svm", S.SCORING_SVM).fit(train)
@@ -257,7 +252,7 @@ def saved_scoring_model(spark: SparkSession, tables_dir: str) -> dict[str, str]:
 def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of the fitted scoring SVM next to those of its saved and reloaded copy."""
     out = job_dir(spark, "save_and_reload_model", tables_dir)
-    clean_path, _ = R.write_clean_records(student_records(spark, tables_dir), f"{out}/clean_records")
+    clean_path = R.write_clean_records(student_records(spark, tables_dir), f"{out}/clean_records")
     rows = M.assemble(R.read_clean_records(spark, clean_path), S.SCORING_FEATURES, keep=["student_id", "school_year"])
     svm = M.estimator("svm", S.SCORING_SVM).fit(rows)
     path = f"{out}/svm_roundtrip"

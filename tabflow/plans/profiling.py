@@ -138,7 +138,7 @@ def approx_box_plot_statistics(spark: SparkSession, tables_dir: str) -> DataFram
 def grade_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of each pair of period marks, over rows where both are set."""
     pairs = [("G1", "G2"), ("G1", "G3"), ("G2", "G3")]
-    return profile.pearson(_typed(spark, tables_dir), pairs)
+    return profile.pearson_of_few(_typed(spark, tables_dir), pairs)
 
 
 def _corr_sql(a: str, b: str) -> str:

@@ -350,8 +350,14 @@ FROM s
 CLEAN_COLUMNS = ("student_id", "school_year", "district", "received_at") + S.RECORD_FIELDS
 
 
-def write_clean_records(records: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write the clean table and its quarantine below ``out_dir``; returns both paths.
+RECORD_SCHEMA = (
+    "student_id string, district string, received_at timestamp, source_file string, line_no int, "
+    + ", ".join(f"{f} int" for f in S.RECORD_FIELDS) + ", status string, school_year int"
+)
+
+
+def write_clean_records(records: DataFrame, out_dir: str) -> str:
+    """Write the clean table and its quarantine below ``out_dir``; returns their path.
 
     The latest version of each student-year is typed and its marks labelled. Rows with a
     null among the 33 fields are quarantined as 'null field', rows breaking a keep-rule
@@ -370,17 +376,19 @@ def write_clean_records(records: DataFrame, out_dir: str) -> tuple[str, str]:
     out = t.select("student_id", "school_year", "district", "received_at", "source_file", "line_no",
                    *S.RECORD_FIELDS, status.alias("status"))
     path = f"{out_dir}/records"
-    out.write.mode("overwrite").partitionBy("status", "school_year").parquet(path)
-    return f"{path}/status=clean", path
+    # Each task then writes to few of the partitions.
+    out.repartitionByRange("status", "school_year", "student_id").write.mode("overwrite").partitionBy("status", "school_year").parquet(path)
+    return path
 
 
-def read_clean_records(spark: SparkSession, clean_path: str) -> DataFrame:
-    return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
+def read_clean_records(spark: SparkSession, records_path: str) -> DataFrame:
+    """The clean rows; none where every row was rejected."""
+    return spark.read.schema(RECORD_SCHEMA).parquet(records_path).where("status = 'clean'").select(*CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, records_path: str) -> DataFrame:
     """Rejected rows with their reason ('null field' or 'outlier')."""
-    rows = spark.read.parquet(records_path).where(F.col("status") != "clean")
+    rows = spark.read.schema(RECORD_SCHEMA).parquet(records_path).where(F.col("status") != "clean")
     return rows.withColumnRenamed("status", "quarantine_reason")
 
 
@@ -388,8 +396,8 @@ def clean_records_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the written table of typed, labelled, outlier-free latest records (plus quarantine)."""
     from tabflow.session import job_dir
 
-    clean_path, _ = write_clean_records(_records(spark, tables_dir), job_dir(spark, "clean_records_table", tables_dir))
-    return read_clean_records(spark, clean_path)
+    path = write_clean_records(_records(spark, tables_dir), job_dir(spark, "clean_records_table", tables_dir))
+    return read_clean_records(spark, path)
 
 
 _COMPLETE_SQL = " AND ".join(f"{q(f)} IS NOT NULL" for f in S.RECORD_FIELDS)

@@ -28,17 +28,3 @@ def feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_lines")
-
-
-def spread(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when its scan has fewer partitions than cores.
-
-    A table stored as one small file is read by one task; per-row work that is heavy
-    (parsing text) then runs on one core. Large tables are split into many scan tasks
-    already and are returned unchanged, so no shuffle is added at scale. Hashing on a
-    key keeps the placement deterministic when a lost task is recomputed.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(min(cores, partitions or cores), *keys)

@@ -14,7 +14,7 @@ job has a checkpoint folder, so a stopped or failed run resumes where it stopped
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from tabflow import students as S
 from tabflow.functions import confusion_sums, encode, pass_label, to_int
 from tabflow.ml.models import assemble
 from tabflow.operators import clean, evaluation, feed
+from tabflow.operators.ordering import running_totals
 from tabflow.session import path_exists
 
 
@@ -61,20 +62,26 @@ def with_file_facts(batch: DataFrame, files: DataFrame, facts: Sequence[str] = (
     return batch.join(F.broadcast(facts_of_batch), "file_name", "left")
 
 
-def ingest(lines: DataFrame, files: DataFrame, out_dir: str, checkpoint: str,
+def current(files: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+    """The file table as it is now: pass a function that opens it, so files added later are seen."""
+    return files() if callable(files) else files
+
+
+def ingest(lines: DataFrame, files: DataFrame | Callable[[], DataFrame], out_dir: str, checkpoint: str,
            trigger: dict | None = None, bounded: bool = True) -> StreamingQuery:
     """Parsed rows (with the file's arrival time) to ``out_dir/parsed``, malformed lines to
     ``out_dir/quarantine``; one overwrite-by-batch folder per micro-batch."""
     classified = feed.classify_lines(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = with_file_facts(batch, files).persist(StorageLevel.MEMORY_AND_DISK)
+        cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            batch = with_file_facts(cached, current(files))
             _write_batch(feed.data_rows(batch, keep=("file_name", "line_no", "arrived_at")),
                          f"{out_dir}/parsed/batch_id={batch_id}")
             _write_batch(feed.quarantined(batch), f"{out_dir}/quarantine/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            cached.unpersist()
 
     writer = classified.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return run(writer, trigger, bounded)
@@ -168,66 +175,72 @@ def per_file_metrics(counts: DataFrame) -> DataFrame:
 def running_metrics(per_file: DataFrame, files: DataFrame) -> DataFrame:
     """Counts summed over each file and all earlier-arriving ones, with metrics of the sums."""
     ordered = per_file.join(files.select("file_name", "arrived_at"), "file_name")
-    sums = evaluation.running_totals(ordered.select("file_name", "arrived_at", "tp", "fp", "tn", "fn"),
+    sums = running_totals(ordered.select("file_name", "arrived_at", "tp", "fp", "tn", "fn"),
                                      ["arrived_at", "file_name"], ["tp", "fp", "tn", "fn"])
     return evaluation.with_metrics(sums).select(
         "file_name", "arrived_at", "tp", "fp", "tn", "fn", "accuracy", "precision_0", "recall_0", "f1", "auc_hard")
 
 
-def pass_fail_by_district(lines: DataFrame, files: DataFrame, out_path: str, checkpoint: str,
-                          trigger: dict | None = None, bounded: bool = True) -> StreamingQuery:
-    """Running pass/fail counts per district: a stateful aggregate, complete output mode.
+def file_counts(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
+                bounded: bool = True) -> StreamingQuery:
+    """Per micro-batch and file: its lines numbered 1, data rows, and passed, failed and unmarked ones.
 
-    The state lives in the checkpoint. Each micro-batch writes the full current result
-    (one row per district) as its own snapshot folder, overwrite by batch id, so a rerun
-    batch writes the same snapshot again and a failed write never hides the previous
-    one; ``latest_snapshot`` reads the newest. The district of a line comes from a
-    stream-static join with the file table; its two needed columns are cached once, so
-    micro-batches read them from memory rather than storage (released after a bounded
-    run; an unbounded run leaves them cached while it runs).
+    The counts name no district and no time: those are looked up when the counts are read,
+    so a file that is registered late, or in a running stream, still counts.
     """
-    facts = files.select("file_name", "district").persist(StorageLevel.MEMORY_AND_DISK)
-    classified = feed.classify_lines(lines).join(facts, "file_name", "left")
-    rows = feed.data_rows(classified, keep=("file_name", "line_no", "district"))
-    g3 = to_int(F.col("G3"))
-    counts = rows.groupBy("district").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(g3 >= S.PASS_MARK).alias("passed"),
-        F.count_if(g3 < S.PASS_MARK).alias("failed"),
-        F.count_if(g3.isNull()).alias("unmarked"),
-    )
+    data, g3 = F.col("kind") == feed.DATA, to_int(F.get("fields", S.RECORD_FIELDS.index("G3")))
+    classified = feed.classify_lines(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        _write_batch(batch.groupBy("file_name").agg(
+            F.count_if(F.col("line_no") == 1).alias("files"), F.count_if(data).alias("rows"),
+            F.count_if(data & (g3 >= S.PASS_MARK)).alias("passed"), F.count_if(data & (g3 < S.PASS_MARK)).alias("failed"),
+            F.count_if(data & g3.isNull()).alias("unmarked"),
+        ), f"{out_dir}/counts/batch_id={batch_id}")
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    query = run(writer, trigger, bounded)
-    if bounded:
-        facts.unpersist()
-    return query
+    writer = classified.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return run(writer, trigger, bounded)
 
 
-def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The snapshot of the newest micro-batch below ``path`` (empty with ``schema`` when none)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    snaps = spark.read.schema(f"{schema}, batch_id int").parquet(path)
-    newest = snaps.agg(F.max("batch_id")).collect()[0][0]
-    return snaps.where(F.col("batch_id") == newest).drop("batch_id")
+FILE_COUNT_SCHEMA = "file_name string, files bigint, rows bigint, passed bigint, failed bigint, unmarked bigint"
+
 
+def pass_fail_by_district(counts: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows, passed, failed and unmarked per district, from the stream's counts so far."""
+    placed = counts.join(files.select("file_name", "district"), "file_name", "left").where("rows > 0")
+    return placed.groupBy("district").agg(*[F.sum(c).alias(c) for c in ("rows", "passed", "failed", "unmarked")])
 
-DISTRICT_SCHEMA = "district string, rows bigint, passed bigint, failed bigint, unmarked bigint"
+
+def arrivals_hourly(counts: DataFrame, files: DataFrame, late_hours: int = 24) -> DataFrame:
+    """Files, data rows and late files per clock hour of arrival, from the stream's counts so far.
+
+    Files without a row in ``files`` have no arrival time yet and count once they get one.
+    """
+    placed = counts.join(files.select("file_name", "arrived_at", "sent_at"), "file_name").where("arrived_at is not null")
+    late = F.when(feed.is_late("sent_at", "arrived_at", late_hours), F.col("files")).otherwise(0)
+    return placed.groupBy(F.window("arrived_at", "1 hour").alias("w")).agg(
+        F.sum("files").alias("files"), F.sum("rows").alias("data_rows"), F.sum(late).alias("late_files")
+    ).select(F.col("w.start").alias("window_start"), "files", "data_rows", "late_files")
 
 
-def console(df: DataFrame, checkpoint: str, trigger: dict | None = None, bounded: bool = True,
-            rows: int = 20, mode: str = "append") -> StreamingQuery:
-    """Print each micro-batch to the console, for watching a stream.
+def console(df: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, bounded: bool = True,
+            mode: str = "append") -> StreamingQuery:
+    """Print every row of each micro-batch, for watching a stream.
 
-    ``mode`` is the output mode: 'append' for row streams ('update' prints the same rows
-    when there is no aggregation), 'update' or 'complete' for aggregates.
+    Rows come to the driver a partition at a time. What was printed is noted per batch in
+    ``out_dir/printed``. ``mode`` is the output mode: 'append' for row streams, 'update' or
+    'complete' for aggregates.
     """
-    writer = df.writeStream.format("console").outputMode(mode).option("numRows", rows) \
-        .option("truncate", False).option("checkpointLocation", checkpoint)
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}: {', '.join(batch.columns)}")
+        rows = 0
+        for row in batch.toLocalIterator():
+            print(*row, sep=" | ")
+            rows += 1
+        _write_batch(batch.sparkSession.createDataFrame([(rows,)], "rows long"), f"{out_dir}/printed/batch_id={batch_id}")
+
+    writer = df.writeStream.outputMode(mode).foreachBatch(show).option("checkpointLocation", checkpoint)
     return run(writer, trigger, bounded)
 
 
@@ -243,11 +256,13 @@ class JsonLinesRowWriter:
     """A row handler that appends rows as JSON lines, one file per (epoch, partition).
 
     A retried partition of an epoch rewrites its own file, so output is not duplicated.
-    The folder must be on a file system every executor can write to.
+    The folder must be mounted on every executor.
     """
 
     def __init__(self, out_dir: str):
-        self.out_dir = out_dir.removeprefix("file:")
+        self.out_dir = out_dir.removeprefix("file://").removeprefix("file:")
+        if not self.out_dir.startswith("/"):
+            raise ValueError(f"not a mounted folder: {out_dir}")
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
         import os
@@ -264,46 +279,3 @@ class JsonLinesRowWriter:
 
     def close(self, error) -> None:
         self._file.close()
-
-
-
-def arrivals_hourly(lines: DataFrame, files: DataFrame, out_dir: str, checkpoint: str,
-                    watermark: str = "1 day", late_hours: int = 24, trigger: dict | None = None,
-                    bounded: bool = True) -> StreamingQuery:
-    """Files, data rows and late files per clock hour of arrival, as an event-time stream.
-
-    Lines get their file's ``arrived_at`` and ``sent_at`` by a stream-static join; a
-    watermark on ``arrived_at`` lets Spark drop the state of hours that can no longer
-    change. A file is counted by its line 1. Update mode writes the changed hours of each
-    micro-batch to its own folder (overwrite by batch id); the latest row per hour is the
-    result (``latest_windows``). The inbox hands files over in arrival order, so no line
-    falls behind the watermark; files handed over far out of order would be dropped.
-    """
-    classified = feed.classify_lines(lines).join(files.select("file_name", "arrived_at", "sent_at"), "file_name", "left")
-    counts = (
-        classified.withWatermark("arrived_at", watermark)
-        .groupBy(F.window("arrived_at", "1 hour").alias("w"))
-        .agg(
-            F.count_if(F.col("line_no") == 1).alias("files"),
-            F.count_if(F.col("kind") == feed.DATA).alias("data_rows"),
-            F.count_if((F.col("line_no") == 1) & feed.is_late("sent_at", "arrived_at", late_hours)).alias("late_files"),
-        )
-        .select(F.col("w.start").alias("window_start"), "files", "data_rows", "late_files")
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return run(writer, trigger, bounded)
-
-
-def latest_windows(spark: SparkSession, updates: str) -> DataFrame:
-    """The last written row of every window from per-batch update folders."""
-    from tabflow.operators.versions import latest_version
-
-    schema = "window_start timestamp, files bigint, data_rows bigint, late_files bigint, batch_id int"
-    if not path_exists(spark, updates):
-        return spark.createDataFrame([], schema).drop("batch_id")
-    rows = spark.read.schema(schema).parquet(updates)
-    return latest_version(rows, ["window_start"], ["batch_id"]).drop("batch_id")

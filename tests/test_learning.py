@@ -48,7 +48,7 @@ def test_metrics_equal_spark_evaluators(spark, tables_mid):
     bc = BinaryClassificationEvaluator(labelCol="label_d", rawPredictionCol="prediction")
     assert ours.auc_hard == pytest.approx(bc.evaluate(pred))
     scored = M.class_one_score(pred)
-    auc = M.auc_from_scores(scored, "G3").collect()[0].auc_score
+    auc = M.auc_from_scores(scored, "G3")
     exact = BinaryClassificationEvaluator(labelCol="label_d", rawPredictionCol="rawPrediction", numBins=0)
     assert auc == pytest.approx(exact.evaluate(pred), abs=1e-9)
     h.release()
@@ -58,7 +58,7 @@ def test_auc_ties_share_credit(spark):
     # Scores: positives 0.9, 0.5; negatives 0.5, 0.1 -> pairs: 1, 0.5, 1, 1 of 4.
     rows = [(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.1)]
     df = spark.createDataFrame(rows, "G3 int, score double")
-    assert M.auc_from_scores(df, "G3").collect()[0].auc_score == pytest.approx(0.875)
+    assert M.auc_from_scores(df, "G3") == pytest.approx(0.875)
 
 
 def test_models_beat_majority_baseline(spark, tables_mid):

@@ -109,7 +109,7 @@ def test_running_totals_equal_a_plain_window(spark):
 
     from pyspark.sql import Window
 
-    from tabflow.operators.evaluation import running_totals
+    from tabflow.operators.ordering import running_totals
 
     rng = random.Random(7)
     # Made-up rows: an order key with ties broken by a unique name, and two counts.
@@ -120,3 +120,29 @@ def test_running_totals_equal_a_plain_window(spark):
     want = {(r.t, r.name): (r.a, r.b) for r in df.select("t", "name", F.sum("a").over(w).alias("a"),
                                                          F.sum("b").over(w).alias("b")).collect()}
     assert got == want
+
+
+def test_running_totals_of_many_rows_with_another_column(spark):
+    from tabflow.operators.ordering import running_totals
+
+    rows = spark.range(400_000).select((F.col("id") * 7919 % 400_000).alias("t"), F.lit(1).alias("one"), F.sha1(F.col("id").cast("string")).alias("other"))
+    assert running_totals(rows, ["t"], ["one"]).where(F.col("one") != F.col("t") + 1).count() == 0
+
+
+def test_long_lines_split_in_time(spark):
+    from tabflow.functions import split_fields
+
+    # Made-up lines: 20,000 separators, outside and inside quotes, and one with the splitter's own mark.
+    lines = {";" * 20_000: 20_001, '"a;b";' * 20_000: 20_001, 'x\x01s;"a;b";c\x01': 3}
+    df = spark.createDataFrame([(k, n) for k, n in lines.items()], "line string, n int")
+    rows = df.select("n", split_fields(F.col("line")).alias("f")).collect()
+    assert all(len(r.f) == r.n for r in rows)
+    assert [r.f for r in rows if r.n == 3] == [["x\x01s", '"a;b"', "c\x01"]]
+
+
+def test_correlations_of_an_empty_table_are_null(spark):
+    from tabflow.operators import profile
+
+    df = spark.createDataFrame([], "a int, b int")
+    for table in (profile.correlation_matrix(df, ["a", "b"]), profile.pearson_of_few(df, [("a", "b")])):
+        assert table.count() > 0 and table.where("r is not null").count() == 0

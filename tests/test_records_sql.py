@@ -58,13 +58,36 @@ def test_upsert_by_month_equals_latest_and_resumes(spark, tables_small):
     assert first and max(first) <= "2018-12"
     out = versions.upsert_by_month(spark, records, table)
     assert_same(out, R.LATEST_RECORD_VERSION_SQL, tables_small)
-    # Replaying an applied month by hand is harmless.
-    m = sorted(first)[-1]
-    batch = records.where(versions.month_of("received_at") == m)
-    parts = [r[0] for r in batch.select("school_year").distinct().collect()]
-    versions.merge_batch(spark, batch, table, parts, records.columns)
-    assert_same(spark.read.parquet(table).select(*records.columns), R.LATEST_RECORD_VERSION_SQL, tables_small)
-    assert spark.read.parquet(table).where(F.col("student_id").isNull()).count() == 0
+    # Nothing is due on a rerun, and merging one month again is harmless.
+    before = versions.applied_batches(spark, table)
+    month = records.where(versions.month_of("received_at") == sorted(first)[-1])
+    assert_same(versions.upsert_by_month(spark, month, table), R.LATEST_RECORD_VERSION_SQL, tables_small)
+    assert versions.applied_batches(spark, table) == before
+
+
+def test_upsert_merges_a_month_that_was_still_filling(spark, tables_small):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from tabflow.operators import versions
+
+    records = spark.read.parquet(f"{tables_small}/student_records.parquet")
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    month = records.where(versions.month_of("received_at") == "2018-07")
+    versions.upsert_by_month(spark, month.where(F.col("line_no") % 2 == 0), table)
+    got, want = versions.upsert_by_month(spark, month, table), versions.latest_version(month)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def test_clean_table_is_empty_where_no_row_is_clean(spark, tables_small):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    records = spark.read.parquet(f"{tables_small}/student_records.parquet").withColumn("G3", F.lit(None).cast("string"))
+    path = R.write_clean_records(records, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert R.read_clean_records(spark, path).count() == 0
 
 
 def test_clean_table_and_quarantine_partition_the_latest_rows(spark, tables_odd):
@@ -74,8 +97,8 @@ def test_clean_table_and_quarantine_partition_the_latest_rows(spark, tables_odd)
 
     records = spark.read.parquet(f"{tables_odd}/student_records.parquet")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    clean_path, all_path = R.write_clean_records(records, out)
-    clean_rows = R.read_clean_records(spark, clean_path)
+    all_path = R.write_clean_records(records, out)
+    clean_rows = R.read_clean_records(spark, all_path)
     quarantine = R.read_quarantine(spark, all_path)
     latest = R.latest_record_version(spark, tables_odd).count()
     n_clean = clean_rows.count()
@@ -88,4 +111,4 @@ def test_clean_table_and_quarantine_partition_the_latest_rows(spark, tables_odd)
         F.col("quarantine_reason") == "outlier").count() == 0
     # Rewriting replaces the previous output instead of adding to it.
     R.write_clean_records(records, out)
-    assert R.read_clean_records(spark, clean_path).count() == n_clean
+    assert R.read_clean_records(spark, all_path).count() == n_clean

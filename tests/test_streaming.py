@@ -97,13 +97,29 @@ def test_clean_features_stream_equals_batch(spark, inbox):
     assert got.where(F.col("G3").isNull()).count() == 4  # the unmarked file is kept for scoring
 
 
-def test_district_counts_are_stateful_and_complete(spark, inbox):
+def test_counts_take_the_facts_of_files_registered_later(spark, inbox):
     root, box = inbox
     out, ck = os.path.join(root, "districts"), os.path.join(root, "ck3")
-    stream.pass_fail_by_district(read_inbox_stream(spark, box, 1), _files(spark), out, ck)
-    snap = stream.latest_snapshot(spark, out, stream.DISTRICT_SCHEMA)
-    got = {r.district: (r.rows, r.passed, r.failed, r.unmarked) for r in snap.collect()}
-    assert got == {"D001": (8, 8, 0, 0), "D002": (4, 0, 0, 4)}
+    stream.file_counts(read_inbox_stream(spark, box, 1), out, ck)
+    known = _files(spark).withColumn("sent_at", F.col("arrived_at") - F.expr("interval 2 days"))
+    _write(box, "D004/2025/feed_e.csv", [_row(1, "3")], 1_700_000_400)
+    stream.file_counts(read_inbox_stream(spark, box, 1), out, ck)
+    counts = stream.read_batches(spark, f"{out}/counts", stream.FILE_COUNT_SCHEMA)
+    by_district = lambda files: {r.district: r[1:] for r in stream.pass_fail_by_district(counts, files).collect()}
+    assert by_district(known) == {"D001": (8, 8, 0, 0), "D002": (4, 0, 0, 4), None: (1, 0, 1, 0)}
+    assert [tuple(r)[1:] for r in stream.arrivals_hourly(counts, known).collect()] == [(3, 12, 3)]
+    late = known.union(known.limit(1).withColumns({"file_name": F.lit("D004/2025/feed_e.csv"), "district": F.lit("D004")}))
+    assert by_district(late)["D004"] == (1, 0, 1, 0)
+    assert [tuple(r)[1:] for r in stream.arrivals_hourly(counts, late).collect()] == [(4, 13, 4)]
+
+
+def test_console_prints_every_row_of_every_batch(spark, inbox, capsys):
+    root, box = inbox
+    _write(box, "D005/2025/feed_f.csv", [_row(i) for i in range(40)], 1_700_000_500)
+    stream.console(stream.projection(read_inbox_stream(spark, box, 1)), root, os.path.join(root, "ck5"))
+    printed = spark.read.parquet(f"{root}/printed")
+    assert printed.count() == 4 and printed.agg(F.sum("rows")).first()[0] == 52
+    assert capsys.readouterr().out.count("feed_f.csv") == 40
 
 
 def test_row_sink_hands_over_every_row(spark, inbox):
