@@ -10,8 +10,8 @@ Documents that share a band of their signature are candidates. In each band's bu
 are compared, on their full sets, with one hub: the member that shares most buckets with
 others. What the hub does not decide is settled by the triangle inequality of the Jaccard
 distance: two members can only be alike if their distances from the hub are close. Of the
-pairs this leaves, those with too few equal signature slots or too different sizes are
-dropped, and the rest is compared on full sets too. So a large group of copies costs one
+pairs this leaves, those whose smallest shingle hashes rule a link out are dropped inside
+the join, and the rest is compared on full sets too. So a large group of copies costs one
 comparison for each member, and no link is lost. At similarity 0.75 two documents share no
 band in 5 cases of a million.
 """
@@ -30,6 +30,8 @@ from tabflow.llm.common import mix, stored
 from tabflow.llm.components import components, with_component
 
 BANDS, ROWS = 32, 4
+#: Hashes by which leftover pairs are judged before their full sets are.
+LEAST = 512
 #: Words remembered by a task, and shingles signed at a time.
 REMEMBERED, AT_A_TIME = 500_000, 200_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -100,26 +102,19 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     return key.view(np.int64)
 
 
-def traits(signature: np.ndarray) -> np.ndarray:
-    """A small integer for each slot, distinct by place: two sets of similarity J agree in J of the places."""
-    bits = mix(np.ascontiguousarray(signature).view(np.uint64)) >> np.uint64(42)
-    return (bits.astype(np.int64) << 9 | np.arange(signature.shape[1])).astype(np.int32)
-
-
 def sketch(text: Column, width: int = 5, bands: int = BANDS, rows: int = ROWS) -> Column:
-    """n_shingles, band keys and traits of each whole text."""
+    """n_shingles and band keys of each whole text."""
 
-    @F.pandas_udf("n_shingles long, bands array<long>, traits array<int>")
+    @F.pandas_udf("n_shingles long, bands array<long>")
     def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for texts in batches:
-            sizes, keys, marks, held = [], [], [], []
+            sizes, keys, held = [], [], []
 
             def sign() -> None:
                 n = [len(x) for x in held]
                 full = signatures(np.concatenate(held), np.repeat(np.arange(len(held)), n), len(held), bands * rows)
                 keys.extend(k if size else None for k, size in zip(band_keys(full, bands), n))
-                marks.extend(traits(full))
                 held.clear()
 
             for t in texts:
@@ -129,11 +124,23 @@ def sketch(text: Column, width: int = 5, bands: int = BANDS, rows: int = ROWS) -
                     sign()
             if held:
                 sign()
-            yield pd.DataFrame({"n_shingles": sizes, "bands": pd.Series(keys, dtype=object), "traits": pd.Series(marks, dtype=object)})
+            yield pd.DataFrame({"n_shingles": sizes, "bands": pd.Series(keys, dtype=object)})
 
     return signed(text)
 
 
+def least_hashes(text: Column, width: int = 5) -> Column:
+    """The ``LEAST`` smallest shingle hashes of each text, cut to 32 bits; all of a shorter text's."""
+
+    @F.pandas_udf("array<int>")
+    def least(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hashes = WordHashes()
+        for texts in batches:
+            yield pd.Series([(shingles(t, hashes, width)[:LEAST] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32) for t in texts], dtype=object)
+
+    return least(text)
+
+
 def compare(pairs: DataFrame, texts: DataFrame, width: int = 5) -> DataFrame:
     """a, b, shared, total: sizes of intersection and union of the full shingle sets of each pair."""
 
@@ -195,18 +202,20 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", widt
     placed = stored(hubbed.join(to_hub.withColumnsRenamed({"a": "node", "b": "hub"}), ["node", "hub"]).join(roots, "node", "left").select(
         "bucket", "node", F.coalesce("root", "node").alias("root"), (1 - F.col("shared") / F.col("total")).alias("far"), alike.alias("gathered")
     ), "placed")
-    open_buckets = placed.where(~F.col("gathered")).select("bucket").distinct()
-    marked = stored(placed.join(open_buckets, "bucket").join(signed.select("node", F.col("n_shingles").alias("n"), "traits").dropDuplicates(["node"]), "node"), "open")
-    others = marked.where(~F.col("gathered")).select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "far", "n", "traits")])
+    open_members = placed.join(placed.where(~F.col("gathered")).select("bucket").distinct(), "bucket")
+    marks = texts.join(open_members.select("node").distinct(), "node").select("node", least_hashes(F.col("text"), width).alias("least"))
+    marked = stored(open_members.join(marks, "node").join(signed.select("node", F.col("n_shingles").alias("n")).distinct(), "node"), "open")
+    others = marked.where(~F.col("gathered")).select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "far", "n", "least")])
     reach = 1 - percent / 100 + 1e-9
-    # Even at the least similarity, fewer equal traits than this come up once in a hundred million pairs.
-    places, p = BANDS * ROWS, percent / 100
-    enough = int(places * p - 5.6 * (places * p * (1 - p)) ** 0.5)
+    common = F.size(F.array_intersect("least", "least_b"))
+    larger = F.greatest("n", "n_b")
+    # Short sets are compared whole. Of the smallest hashes of larger ones, linked sets share
+    # ``percent`` or more on average; fewer than this come up once in ten million pairs.
+    enough = int(LEAST * percent / 100 - 5.6 * (LEAST * percent / 100 * (1 - percent / 100)) ** 0.5)
     rest = marked.join(others, "bucket").where(
         (F.col("root") != F.col("root_b")) & (F.col("gathered") | (F.col("node") < F.col("node_b")))
-        & (F.abs(F.col("far") - F.col("far_b")) <= reach)
-        & (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent)
-        & (F.size(F.array_intersect("traits", "traits_b")) >= enough)
+        & (F.abs(F.col("far") - F.col("far_b")) <= reach) & (F.least("n", "n_b") * 100 >= larger * percent)
+        & F.when(larger <= LEAST, common * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent).otherwise(common >= enough)
     ).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
     late = stored(compare(rest, texts, width).where(alike).select("a", "b"), "late_links")
     if not late.isEmpty():
