@@ -12,7 +12,6 @@ one key is looked up.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +29,7 @@ SHARD = (
 )
 SLOT = np.dtype([("fingerprint", "<u4"), ("document", "<u4"), ("copies", "<u4")])
 #: Keys that share a displacement seed, on average.
-GROUP = 4
+GROUP = 2
 
 
 def key_hash(key: int | None) -> tuple[int, int, int]:
@@ -80,22 +79,26 @@ def build_index(keys: list[int | None]) -> tuple[np.ndarray, np.ndarray]:
     return seeds, slots
 
 
-def look_up(shard, key: int | None) -> list[np.ndarray]:
-    """The ids of each document stored under ``key`` in a shard row, in constant time."""
-    seeds, slots = np.frombuffer(shard.seeds, "<i4"), np.frombuffer(shard.slots, SLOT)
-    if not len(slots):
+def locate(seeds: bytes, slots: bytes, offsets: bytes, key: int | None) -> list[tuple[int, int]]:
+    """First id and number of ids of each document stored under ``key`` in a shard, in constant time."""
+    seed, slot = np.frombuffer(seeds, "<i4"), np.frombuffer(slots, SLOT)
+    if not len(slot):
         return []
     g, h, mark = key_hash(key)
-    slot = slots[slot_of(h, int(seeds[g % len(seeds)]), len(slots))]
-    if slot["fingerprint"] != mark:
+    fingerprint, document, copies = slot[slot_of(h, int(seed[g % len(seed)]), len(slot))].item()
+    if fingerprint != mark:
         return []
-    offsets, document = np.frombuffer(shard.offsets, "<i8"), int(slot["document"])
-    ends = offsets[document : document + int(slot["copies"]) + 1]
+    ends = np.frombuffer(offsets, "<i8")[document : document + copies + 1].tolist()
+    return [(a, b - a) for a, b in zip(ends[:-1], ends[1:])]
+
+
+def look_up(shard, key: int | None) -> list[np.ndarray]:
+    """The ids of each document stored under ``key`` in a shard row."""
     ids = np.frombuffer(shard.payload, IDS)
-    return [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
+    return [ids[a : a + n] for a, n in locate(shard.seeds, shard.slots, shard.offsets, key)]
 
 
-def write_store(df: DataFrame, path: str, key: str, ids: Column, shard_tokens: int = 1 << 20, keys: DataFrame | None = None) -> None:
+def write_store(df: DataFrame, path: str, key: str, ids: Column, shard_tokens: int = 100_000, keys: DataFrame | None = None) -> None:
     """Write packed ``ids`` of every row to ``path``, in ascending order of the integer ``key``.
 
     A shard ends once it holds ``shard_tokens`` ids. Rows with a null key come first; rows
@@ -134,7 +137,9 @@ def write_store(df: DataFrame, path: str, key: str, ids: Column, shard_tokens: i
         if held:
             yield shard()
 
-    rows.repartition("bucket").sortWithinPartitions("bucket", F.col("key").asc_nulls_first(), F.xxhash64("ids")).mapInPandas(shards, SHARD).write.parquet(path)
+    rows.repartition("bucket").sortWithinPartitions("bucket", F.col("key").asc_nulls_first(), F.xxhash64("ids")).mapInPandas(
+        shards, SHARD
+    ).write.option("parquet.block.size", 16 << 20).parquet(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -145,19 +150,22 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     shards = spark.read.schema(SHARD).parquet(path)
 
-    def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for shard in batch.itertuples(index=False):
-                rows, at = [], 0
-                for key in dict.fromkeys(None if k is None or pd.isna(k) else int(k) for k in shard.keys):
-                    for ids in look_up(shard, key):
-                        rows.append((shard.bucket, shard.part, key, at, len(ids), zlib.crc32(ids.tobytes())))
-                        at += len(ids)
-                yield pd.DataFrame(rows, columns=["bucket", "part", "key", "at", "n_tokens", "ids_crc32"]).astype({"key": "Int64"})
-
-    found = shards.select("bucket", "part", "keys", "offsets", "seeds", "slots", "payload").mapInPandas(
-        documents, "bucket int, part int, key bigint, at bigint, n_tokens bigint, ids_crc32 bigint"
-    )
+    @F.pandas_udf("array<struct<key:bigint,at:bigint,n:bigint>>")
+    def located(keys: pd.Series, seeds: pd.Series, slots: pd.Series, offsets: pd.Series) -> pd.Series:
+        return pd.Series([
+            [{"key": k, "at": at, "n": n} for k in dict.fromkeys(None if k is None or pd.isna(k) else int(k) for k in names) for at, n in locate(a, b, c, k)]
+            for names, a, b, c in zip(keys, seeds, slots, offsets)
+        ], dtype=object)
+
+    # Only the index goes to Python; the payload is held once while its documents are read.
+    def read(payload: Column) -> Column:
+        return F.transform("documents", lambda d: F.struct(
+            d["key"].alias("key"), d["at"].alias("at"), d["n"].alias("n_tokens"),
+            F.crc32(F.substring(payload, (d["at"] * IDS.itemsize + 1).cast("int"), (d["n"] * IDS.itemsize).cast("int"))).alias("ids_crc32"),
+        ))
+
+    indexed = shards.select("bucket", "part", "payload", located("keys", "seeds", "slots", "offsets").alias("documents"))
+    found = indexed.select("bucket", "part", F.inline(F.element_at(F.transform(F.array("payload"), read), 1)))
     totals = shards.groupBy("bucket").agg(F.sum("n_tokens").alias("n"))
     before_bucket = totals.select("bucket", F.coalesce(F.sum("n").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
     inside = Window.partitionBy("bucket").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

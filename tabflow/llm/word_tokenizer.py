@@ -10,15 +10,18 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabflow.llm.common import pack
 
 #: Words remembered by a task before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
+#: Texts taken out of a batch together.
+AT_A_TIME = 256
 
 
 class WordIds(dict):
@@ -26,16 +29,24 @@ class WordIds(dict):
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, word: bytes) -> bytes:
-        # A plain word is one pre-token; the model alone then gives the same ids sooner.
+        # A word of letters is one pre-token; the model alone then gives the same ids sooner.
         body, end = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
-        if body.isalpha() and body.islower():
-            ids = pack([t.id for t in self.tokenizer.model.tokenize(body.decode())]) + (self[end] if end else b"")
+        text = body.decode()
+        if not body.isascii() and text.isalpha() and "\u03a3" not in text and is_normalized("NFC", text):
+            text = text.lower()
+            plain = text.isalpha()
+            text = self.as_bytes.pre_tokenize_str(text)[0][0] if plain else text
+        else:
+            plain = body.isalpha()
+        if plain:
+            ids = pack([t.id for t in self.tokenizer.model.tokenize(text)]) + (self[end] if end else b"")
         else:
             ids = pack(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
         self[word] = ids
@@ -54,15 +65,14 @@ def encode_words(text: Column, tokenizer_json: str, end_id: int | None = None) -
     """
     end = b"" if end_id is None else pack([end_id])
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = word_ids(tokenizer_json)
         for texts in batches:
-            out = []
-            for t in texts:
+            for i in range(0, len(texts), AT_A_TIME):
                 if len(known) > REMEMBERED:
                     known.clear()
-                out.append(b"".join(map(known.__getitem__, t.encode().lower().split())) + end if t else end)
-            yield pd.Series(out, dtype=object)
+                some = texts.slice(i, AT_A_TIME).to_pylist()
+                yield pa.array([b"".join(map(known.__getitem__, t.encode().lower().split())) + end if t else end for t in some], pa.binary())
 
     return encode(text)
