@@ -8,14 +8,15 @@ findings, so what counts as a false positive is for the user's reviewers to say.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.llm.common import stored
+
 SHORTEST = 12
 #: A word worth a look: a run of key characters that holds a digit, or a capital after a small letter.
 CANDIDATE = rf"[A-Za-z0-9+/_\-]{{{SHORTEST},}}"
@@ -81,13 +82,15 @@ def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
 
 def fit(findings: DataFrame, words: DataFrame, trees: int = 40, depth: int = 8, seed: int = 17) -> PipelineModel:
     """A forest from labelled findings: path, value, context and a 0/1 label (1: a secret)."""
-    rows = with_features(findings.where("label is not null"), words).withColumn("label", F.col("label").cast("double"))
+    known = stored(findings.where("label is not null").select("path", "value", "context", F.col("label").cast("double").alias("label")), "findings")
+    rows = stored(with_features(known, words), "examples")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featuresCol="features", labelCol="label")
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
 
 
 def scan(documents: DataFrame, forest: PipelineModel, words: DataFrame, key: str = "doc_id", path: str = "source", text: str = "text") -> DataFrame:
     """Every candidate of every whole text, with its probability and whether it is taken for a secret (0.5 or more)."""
-    judged = forest.transform(with_features(candidates(documents, key, path, text), words))
+    found = stored(candidates(documents, key, path, text), "secret_candidates")
+    judged = forest.transform(with_features(found, words))
     probability: Column = vector_to_array("probability")[1]
     return judged.select(key, "path", "position", "value", "context", probability.alias("probability")).withColumn("is_secret", F.col("probability") >= 0.5)
