@@ -13,6 +13,7 @@ import base64
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 import tiktoken
@@ -57,14 +58,22 @@ def encode_pieces(text: Column, ranks: bytes, split: str = SPLIT) -> Column:
     return encode(text)
 
 
+@lru_cache(maxsize=4)
+def token_bytes(ranks: bytes) -> dict[int, bytes]:
+    return {int(rank): base64.b64decode(token) for token, rank in (line.split() for line in ranks.splitlines() if line)}
+
+
+def decode_ids(ids: np.ndarray, ranks: bytes) -> bytes:
+    return b"".join(map(token_bytes(ranks).__getitem__, ids.tolist()))
+
+
 def decode(ids: Column, ranks: bytes) -> Column:
     """The bytes that packed ids stand for, joined in order."""
 
     @F.pandas_udf("binary")
     def to_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = encoding(ranks)
         for packed in batches:
-            yield pd.Series([bpe.decode_bytes(unpack(p).tolist()) for p in packed], dtype=object)
+            yield pd.Series([decode_ids(unpack(p), ranks) for p in packed], dtype=object)
 
     return to_bytes(ids)
 

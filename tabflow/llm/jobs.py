@@ -7,6 +7,7 @@ to a whole table and returns a row for each document or vector.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -53,15 +54,16 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS))
 
-    @F.pandas_udf("string")
-    def decimal(ids: pd.Series) -> pd.Series:
-        return pd.Series([" ".join(map(str, unpack(p).tolist())) for p in ids], dtype=object)
+    # Digests are taken where the ids are decoded, so that no text travels back.
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(packed: pd.Series) -> pd.DataFrame:
+        rows = []
+        for ids in map(unpack, packed):
+            decimal = " ".join(map(str, ids.tolist())).encode()
+            rows.append((len(ids), sha256(decimal).hexdigest(), sha256(byte_bpe.decode_ids(ids, ranks)).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    encoded = byte_bpe.encode(docs, ranks)
-    return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2(decimal("ids"), 256).alias("ids_sha256"), F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    return byte_bpe.encode(docs, ranks).select("doc_id", digests("ids").alias("found")).select("doc_id", "found.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
