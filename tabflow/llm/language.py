@@ -113,7 +113,8 @@ def identify(text: Column, model: LanguageModel) -> Column:
             out = []
             for t in texts:
                 words = LETTERS.findall(t.lower()) if t else []
-                if not words or not model.languages:
+                # Number signs such as a half count as word characters, but are no letters.
+                if not model.languages or not any(c.isalpha() for w in words for c in w):
                     out.append(("und", 0.0))
                     continue
                 if len(scores) > REMEMBERED:
