@@ -10,7 +10,6 @@ the cuts are encoded in parallel. Texts of at most one chunk are a single piece.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -49,11 +48,11 @@ def boundaries(text: str, split: str, last: bool) -> list[int]:
 def encode_pieces(text: Column, ranks: bytes, split: str = SPLIT) -> Column:
     """Packed ids of each text, encoded in one go; null counts as empty."""
 
+    # Not an iterator: Spark then runs what reads the ids in the same Python worker.
     @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(texts: pd.Series) -> pd.Series:
         bpe = encoding(ranks, split)
-        for texts in batches:
-            yield pd.Series([pack(bpe.encode_ordinary(t)) if t else b"" for t in texts], dtype=object)
+        return pd.Series([pack(bpe.encode_ordinary(t)) if t else b"" for t in texts], dtype=object)
 
     return encode(text)
 
@@ -71,9 +70,8 @@ def decode(ids: Column, ranks: bytes) -> Column:
     """The bytes that packed ids stand for, joined in order."""
 
     @F.pandas_udf("binary")
-    def to_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for packed in batches:
-            yield pd.Series([decode_ids(unpack(p), ranks) for p in packed], dtype=object)
+    def to_bytes(packed: pd.Series) -> pd.Series:
+        return pd.Series([decode_ids(unpack(p), ranks) for p in packed], dtype=object)
 
     return to_bytes(ids)
 
