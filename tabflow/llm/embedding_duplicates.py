@@ -87,7 +87,8 @@ def train_index(sample: np.ndarray, vectors: int, cosine: float, recall: float,
     home = index.cell(turned)
     a, b = index.distances(x)
     own = a[np.arange(len(x)), home // len(index.second)] + b[np.arange(len(x)), home % len(index.second)]
-    ranks = (a[:, :, None] + b[:, None, :] < own[:, None, None] - 1e-12).sum((1, 2)) + 1
+    # One grid at a time: all of them together would not fit in memory with large codebooks.
+    ranks = [np.count_nonzero(p[:, None] + q < o - 1e-12) + 1 for p, q, o in zip(a, b, own)]
     index.visits = int(np.quantile(ranks, recall, method="higher"))
     return index
 
@@ -191,7 +192,7 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
         F.col("node").alias("d_node"), (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("links"))
     counted = rows.drop("v").join(per_node, F.col("node") == F.col("d_node"), "left").select(
         key, F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.col("d_node").alias("node"))
-    return with_component(counted, "node", key, roots).drop("node")
+    return with_component(counted, "node", key, roots).drop("node", "group_id")
 
 
 @dataclass
