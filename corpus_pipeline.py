@@ -26,13 +26,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest doc_id.
-
-    Repeated rows of a doc_id count as one document.
-    """
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    one = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
-    return one.dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates: the one with the smallest doc_id."""
+    return near_duplicates.one_of_each(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,15 +39,16 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def with_component(rows: DataFrame, node: str, key: str, roots: DataFrame) -> DataFrame:
-    """Add component_id, the smallest ``key`` in a row's component, and kept, whether it is the row's own.
+    """Add component_id, the smallest ``key`` in a row's component, kept, whether it is the row's own, and group_id.
 
     ``roots``: node, root. Rows whose node is null stand alone. Rows without a key are kept
-    only where no row of their component has one.
+    only where no row of their component has one. group_id is the component's root (null
+    for rows that stand alone); it tells components apart even where keys repeat.
     """
-    rooted = rows.join(roots.withColumnRenamed("node", "_node"), F.col(node) == F.col("_node"), "left").withColumn("_root", F.coalesce("root", node))
-    least = rooted.where(F.col("_root").isNotNull()).groupBy(F.col("_root").alias("_r")).agg(F.min(key).alias("_least"))
-    out = rooted.join(least, F.col("_root") == F.col("_r"), "left")
-    component = F.when(F.col("_root").isNull(), F.col(key)).otherwise(F.col("_least"))
+    rooted = rows.join(roots.withColumnRenamed("node", "_node"), F.col(node) == F.col("_node"), "left").withColumn("group_id", F.coalesce("root", node))
+    least = rooted.where(F.col("group_id").isNotNull()).groupBy(F.col("group_id").alias("_r")).agg(F.min(key).alias("_least"))
+    out = rooted.join(least, F.col("group_id") == F.col("_r"), "left")
+    component = F.when(F.col("group_id").isNull(), F.col(key)).otherwise(F.col("_least"))
     return out.withColumn("component_id", component).withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))).drop(
-        "_node", "root", "_root", "_r", "_least"
+        "_node", "root", "_r", "_least"
     )

@@ -68,7 +68,8 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document."""
-    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+    found = near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

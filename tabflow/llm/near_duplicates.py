@@ -172,15 +172,21 @@ def compare(pairs: DataFrame, texts: DataFrame, width: int = 5) -> DataFrame:
     return both.select("a", "b", "o.shared", "o.total")
 
 
+def text_id(text: Column) -> Column:
+    """A 64-bit hash by which equal texts are known; null for null texts and those of spaces only."""
+    return F.when(F.length(F.trim(text)) > 0, F.xxhash64(text))
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
-    """``key``, n_shingles, component_id and kept for every row of ``df``.
+    """``key``, n_shingles, text_id, group_id, component_id and kept for every row of ``df``.
 
     Documents whose shingle sets have a Jaccard similarity of ``percent`` or more are
     linked; component_id is the smallest key in reach. Null, empty and blank texts have no
     shingles and link with nothing. Equal texts are taken as one document throughout (by a
-    64-bit hash), so their number costs nothing.
+    64-bit hash), so their number costs nothing. group_id tells components apart even where
+    keys repeat; it is null for texts without shingles.
     """
-    node = F.when(F.length(F.trim(text)) > 0, F.xxhash64(text))
+    node = text_id(F.col(text))
     signed = stored(df.select(F.col(key), node.alias("node"), sketch(F.col(text), width).alias("s")).select(key, "node", "s.*"), "signatures")
     nodes = signed.where("n_shingles > 0").select("node", "bands").dropDuplicates(["node"])
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
@@ -220,5 +226,19 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", widt
     late = stored(compare(rest, texts, width).where(alike).select("a", "b"), "late_links")
     if not late.isEmpty():
         roots = components(roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")).union(late))
-    rows = signed.select(F.col(key), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
+    rows = signed.select(F.col(key), "n_shingles", F.col("node").alias("text_id"), F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
     return with_component(rows, "node", key, roots).drop("node")
+
+
+def one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of ``df`` that hold one document of each component: the one with the smallest key.
+
+    Documents without a key stay if no other of their component has one. Where several texts
+    of a component share the smallest key, the one with the smallest hash stays. Texts
+    without shingles all stay. Rows with equal key and text are one document.
+    """
+    row = lambda text_id: F.xxhash64(F.col(key), text_id)
+    kept = near_duplicates(df, key, text, width, percent).where("kept")
+    chosen = kept.groupBy(F.coalesce("group_id", row(F.col("text_id"))).alias("group")).agg(F.min(key).alias(key), F.min("text_id").alias("text_id"))
+    rows = df.withColumn("_row", row(text_id(F.col(text))))
+    return rows.join(chosen.select(row(F.col("text_id")).alias("_row")), "_row", "left_semi").dropDuplicates(["_row"]).select(*df.columns)
