@@ -1,6 +1,7 @@
 """Secrets left in texts, told from look-alikes by a random forest; Spark SQL and MLlib only.
 
-Any long word with a digit or an inner capital is a candidate. The forest judges it by its
+Every long run of key characters in a word with a digit or an inner capital is a candidate, so
+that links, markup and minified code give up each of theirs. The forest judges it by its
 length, how often its characters change class, how much of it the corpus's own vocabulary
 covers, the path it was found under and the words before it. It learns from labelled
 findings, so what counts as a false positive is for the user's reviewers to say.
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from tabflow.llm.common import stored
 
 SHORTEST = 12
-#: A word worth a look: a run of key characters that holds a digit, or a capital after a small letter.
+#: A run of key characters.
 CANDIDATE = rf"[A-Za-z0-9+/_\-]{{{SHORTEST},}}"
-VALUE = rf"({CANDIDATE}={{0,2}})[^A-Za-z0-9+/]*$"
+#: What stands between two candidates of a word, and the later one; an equals sign before more key characters is no padding.
+NEXT = rf"(?s)\G(.*?)({CANDIDATE}(?:={{1,2}}+(?![A-Za-z0-9+/_\-]))?)"
 NAMES = r"(?i)(key|token|secret|passw|pwd|auth|credential|bearer)"
 HARMLESS = r"(?i)(commit|sha|checksum|hash|digest|uuid|md5|id|invoice|order|version|card|file)"
 SAMPLE_PATH = r"(?i)(test|example|sample|mock|fixture|doc)"
@@ -33,8 +35,9 @@ FEATURES = [
 def candidates(documents: DataFrame, key: str = "doc_id", path: str = "source", text: str = "text") -> DataFrame:
     """``key``, path, position (of the word, from 0), value and context of every candidate.
 
-    Null and empty texts have none. Words are parted by white space; context is what stands
-    before the value: its own prefix, as in ``password=``, and the two words before it.
+    Null and empty texts have none. Words are parted by white space and may hold several
+    candidates. Context is what stands before the value: its own prefix, as in ``password=``,
+    and the two words before it, or the candidate before it in the same word.
     """
     words = F.split(F.col(text), r"\s+")
     likely = F.col(text).rlike(CANDIDATE)
@@ -44,14 +47,17 @@ def candidates(documents: DataFrame, key: str = "doc_id", path: str = "source",
                 i.alias("position"), w.alias("word"),
                 F.concat_ws(" ", F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2)))).alias("before"),
             )),
-            lambda c: (F.length(c["word"]) >= SHORTEST) & c["word"].rlike(r"[0-9]|[a-z][A-Z]") & ~c["word"].contains("@") & c["word"].rlike(CANDIDATE),
+            lambda c: (F.length(c["word"]) >= SHORTEST) & c["word"].rlike(r"[0-9]|[a-z][A-Z]") & c["word"].rlike(CANDIDATE),
         )).alias("c")
     )
-    value = F.regexp_extract("c.word", VALUE, 1)
-    prefix = F.expr("left(c.word, greatest(instr(c.word, value) - 1, 0))")
-    return found.withColumn("value", value).where("value != ''").select(
-        key, "path", F.col("c.position").alias("position"), "value", F.concat_ws(" ", "c.before", prefix).alias("context")
+    parts = found.select(
+        key, "path", F.col("c.position").alias("position"), F.col("c.before").alias("before"),
+        F.regexp_extract_all("c.word", F.lit(NEXT), 1).alias("gaps"), F.regexp_extract_all("c.word", F.lit(NEXT), 2).alias("values"),
     )
+    # Only the nearest candidate counts as context: whole prefixes would grow with the square of a word's length.
+    each = F.transform("values", lambda v, i: F.struct(v.alias("value"), F.when(
+        i == 0, F.concat_ws(" ", "before", F.get("gaps", i))).otherwise(F.concat(F.get("values", i - 1), F.get("gaps", i))).alias("context")))
+    return parts.select(key, "path", "position", F.inline(each))
 
 
 def vocabulary(documents: DataFrame, text: str = "text", size: int = 20_000) -> DataFrame:
