@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FRACTION = 1 / 16
-FLOOR = 16
+#: Keeps the standard error of a similarity at about 0.03 or less; shorter documents are compared exactly.
+FLOOR = 256
 LEAST = -(2**63)
 
 
