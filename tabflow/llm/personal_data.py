@@ -13,7 +13,7 @@ span, so texts without any cost one search.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,7 +34,7 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 
 WORD = re.compile(r"\S+")
 TRIGGER = re.compile(r"[0-9@]")
-#: Words a span may cover, and words of a run decided together.
+#: Words a span may cover, and words of a run that an example to learn from has at most.
 LONGEST, RUN = 5, 64
 #: Longer words are never spans that the field adds.
 WIDEST = 80
@@ -70,8 +70,11 @@ def in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def runs(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """Runs of neighbouring words with a digit or at sign: the word before, and each word's trimmed place."""
+def runs(text: str, most: float = float("inf")) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+    """Runs of neighbouring words with a digit or at sign: the word before, and each word's trimmed place.
+
+    Runs are whole unless ``most`` is given, which parts them after so many words.
+    """
     before, run, end = "", [], -2
     at = 0
     while (hit := TRIGGER.search(text, at)) is not None:
@@ -79,7 +82,7 @@ def runs(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
         while start > end and start > 0 and not text[start - 1].isspace():
             start -= 1
         word = WORD.match(text, start)
-        if run and (start != end + 1 or text[end] == "\n" or len(run) >= RUN):
+        if run and (start != end + 1 or text[end] == "\n" or len(run) >= most):
             yield before, run
             run = []
         if not run:
@@ -108,24 +111,30 @@ def features(span: str, before: str) -> np.ndarray:
     ], float)
 
 
-def candidates(text: str, before: str, run: list[tuple[int, int]]) -> list[tuple[int, int, np.ndarray]]:
-    """First word, word after the last, and features of every span of bounded length."""
-    return [
+def candidates(text: str, before: str, run: list[tuple[int, int]]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """First word, word after the last, and features of every span of bounded length, by first word."""
+    return (
         (i, j, features(text[run[i][0] : run[j - 1][1]], before if i == 0 else ""))
         for i in range(len(run)) for j in range(i + 1, min(len(run), i + LONGEST) + 1)
         if run[j - 1][1] - run[i][0] <= WIDEST
-    ]
+    )
 
 
-def forward(n: int, scored: list[tuple[int, int, np.ndarray]], best: bool) -> tuple[np.ndarray, list]:
-    """Log weight (or greatest weight, with its choices) of all ways to part the first k words into spans."""
+def forward(n: int, scored: Iterable[tuple[int, int, np.ndarray]], best: bool) -> tuple[np.ndarray, list]:
+    """Log weight (or greatest weight, with its choices) of all ways to part the first k words into spans.
+
+    ``scored`` ascends by first word or by last word; few of its spans are held at a time.
+    """
     total, choice = np.full(n + 1, -np.inf), [None] * (n + 1)
     total[0] = 0
     ending: dict[int, list] = {}
-    for i, j, s in scored:
-        ending.setdefault(j, []).append((i, s))
+    spans = iter(scored)
+    span = next(spans, None)
     for j in range(1, n + 1):
-        ways = [(total[j - 1], j - 1, None)] + [(total[i] + w, i, k) for i, s in ending.get(j, ()) for k, w in enumerate(s)]
+        while span is not None and span[0] < j:
+            ending.setdefault(span[1], []).append((span[0], span[2]))
+            span = next(spans, None)
+        ways = [(total[j - 1], j - 1, None)] + [(total[i] + w, i, k) for i, s in ending.pop(j, ()) for k, w in enumerate(s)]
         if best:
             total[j], *choice[j] = max(ways, key=lambda w: w[0])
         else:
@@ -153,9 +162,9 @@ def fit_field(examples: list[str], epochs: int = 12) -> np.ndarray:
                 continue
             shown.append((f"{text[:a]}{other}", [("phone" if kind == "phone" else "card", a, a + len(other))]))
         for t, spans in shown:
-            for before, run in runs(t):
+            for before, run in runs(t, RUN):
                 marked = {(a, b): KINDS.index(k) for k, a, b in spans}
-                options = candidates(t, before, run)
+                options = list(candidates(t, before, run))
                 if options:
                     gold = [(k, marked.get((run[i][0], run[j - 1][1]))) for k, (i, j, _) in enumerate(options)]
                     rows.append((len(run), options, np.array([o[2] for o in options]), [(k, kind) for k, kind in gold if kind is not None]))
@@ -169,7 +178,7 @@ def fit_field(examples: list[str], epochs: int = 12) -> np.ndarray:
             n, options, x, gold = rows[r]
             s = x @ weights.T
             ahead, _ = forward(n, [(i, j, s[k]) for k, (i, j, _) in enumerate(options)], best=False)
-            back, _ = forward(n, [(n - j, n - i, s[k]) for k, (i, j, _) in enumerate(options)], best=False)
+            back, _ = forward(n, [(n - j, n - i, s[k]) for k, (i, j, _) in reversed(list(enumerate(options)))], best=False)
             outer = np.array([ahead[i] + back[n - j] for i, j, _ in options])
             expected = np.exp(outer[:, None] + s - ahead[n])
             for k, kind in gold:
@@ -185,21 +194,21 @@ def find_spans(text: str | None, weights: np.ndarray) -> tuple[list[Span], list[
     if not text or TRIGGER.search(text) is None:
         return [], []
     fixed, added = pattern_spans(text), []
-    taken = sorted((a, b) for _, a, b in fixed)
+    taken: list[tuple[int, int]] = []
+    for a, b in sorted((a, b) for _, a, b in fixed):
+        if taken and a < taken[-1][1]:
+            a, b = taken[-1][0], max(b, taken.pop()[1])
+        taken.append((a, b))
     k = 0
     for before, run in runs(text):
-        while k < len(taken) and taken[k][1] <= run[0][0]:
-            k += 1
-        near = []
-        for a, b in taken[k:]:
-            if a >= run[-1][1]:
-                break
-            near.append((a, b))
-        free = [not any(a < w[1] and w[0] < b for a, b in near) for w in run]
-        options = [(i, j, weights @ x) for i, j, x in candidates(text, before, run) if all(free[i:j])] if any(free) else []
-        if not options:
+        free = []
+        for a, b in run:
+            while k < len(taken) and taken[k][1] <= a:
+                k += 1
+            free.append(k == len(taken) or taken[k][0] >= b)
+        if not any(free):
             continue
-        _, choice = forward(len(run), options, best=True)
+        _, choice = forward(len(run), ((i, j, weights @ x) for i, j, x in candidates(text, before, run) if all(free[i:j])), best=True)
         j = len(run)
         while j:
             i, kind = choice[j]
@@ -214,7 +223,7 @@ def fit(documents: DataFrame, text: str = "text", max_examples: int = 2_000) ->
 
     @F.pandas_udf("array<string>")
     def passages(texts: pd.Series) -> pd.Series:
-        return pd.Series([[t[max(0, run[0][0] - 24) : run[-1][1] + 1] for _, run in runs(t) if run[-1][1] - run[0][0] <= 200] for t in texts], dtype=object)
+        return pd.Series([[t[max(0, run[0][0] - 24) : run[-1][1] + 1] for _, run in runs(t, RUN) if run[-1][1] - run[0][0] <= 200] for t in texts], dtype=object)
 
     found = documents.where(F.col(text).rlike("[0-9@]")).select(F.explode(passages(text)).alias("passage")).distinct()
     return fit_field([r.passage for r in bounded_sample(found, max_examples, "passage").collect()])
