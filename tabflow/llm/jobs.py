@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm import byte_bpe, embedding_duplicates, language, mixing, near_duplicates, personal_data, quality, token_store
+from tabflow.llm import byte_bpe, embedding_duplicates, exact_search, language, mixing, near_duplicates, personal_data, quality, token_store
 from tabflow.llm.common import held_out, unpack
 from tabflow.llm.word_tokenizer import encode_words
 from tabflow.session import run_dir
@@ -110,3 +110,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """vec_id, n_links, component_id and kept of every vector."""
     return embedding_duplicates.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """query_id, rank, vec_id and score: the 20 vectors closest to every twentieth one, by whole-number product."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", exact_search.digitised(F.col("embedding")).alias("vector"))
+    return exact_search.highest_products(vectors, vectors.where("vec_id % 20 = 0"))
