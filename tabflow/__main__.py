@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from tabflow.plans import feed, learning, profiling, records, sampling, streams
+from tabflow.plans import feed, learning, profiling, records, sampling, streams, students
 
-MODULES = (records, profiling, sampling, feed, learning, streams)
+MODULES = (records, students, profiling, sampling, feed, learning, streams)
 
 
 def jobs() -> dict:

@@ -12,6 +12,7 @@ of distinct values, not by the number of rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -310,3 +311,36 @@ def strong_pairs(matrix: DataFrame, fields: Sequence[str], threshold: float = 0.
 def incomplete_rows(df: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Rows with a null among ``fields``, with the number of null fields."""
     return df.where(any_null(fields)).select(*keep, null_count(fields).alias("n_null_fields"))
+
+
+def chi_square_tail(chi2: float, dof: int) -> float:
+    """The probability that a chi-square variable with ``dof`` degrees of freedom exceeds ``chi2``, as a finite sum."""
+    if chi2 <= 0:
+        return 1.0
+    half, odd = chi2 / 2, dof % 2
+    terms = (math.exp((i + odd / 2) * math.log(half) - half - math.lgamma(i + 1 + odd / 2)) for i in range(dof // 2))
+    return min(1.0, math.fsum(terms) + (math.erfc(math.sqrt(half)) if odd else 0.0))
+
+
+def association_tests(df: DataFrame, fields: Sequence[str], label: str) -> DataFrame:
+    """Chi-square test of independence between each field's values and a 0/1 label.
+
+    A field counts over the ``n`` rows where both are set. With fewer than two values or
+    labels there is nothing to test and the figures are null. One pass counts the labels of every
+    value of every field; the rest works on those counts.
+    """
+    cells = df.where(F.col(label).isNotNull()).select(F.col(label).alias("_label"), _inline([F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields]))
+    counts = cells.where(F.col("value").isNotNull()).groupBy("field", "value").agg(
+        F.count_if(F.col("_label") == 1).cast("double").alias("ones"), F.count_if(F.col("_label") == 0).cast("double").alias("zeros"))
+    whole = Window.partitionBy("field")
+    seen = counts.withColumns({"n1": F.sum("ones").over(whole), "n0": F.sum("zeros").over(whole)})
+    share, size = F.col("n1") / (F.col("n1") + F.col("n0")), F.col("ones") + F.col("zeros")
+    # Both cells of a value are as far from what is expected, on either side of it.
+    apart = F.when((F.col("n1") > 0) & (F.col("n0") > 0), F.pow(F.col("ones") - size * share, F.lit(2)) / (size * share * (1 - share)))
+    tests = seen.groupBy("field").agg(F.sum(size).cast("bigint").alias("n"), F.sum(apart).alias("chi2"), (F.count("*") - 1).cast("int").alias("dof"))
+    tail = F.udf(lambda chi2, dof: None if chi2 is None or not dof else chi_square_tail(chi2, dof), "double")
+    tested = (F.col("dof") > 0) & F.col("chi2").isNotNull()
+    named = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(f) for f in fields])).alias("field"))
+    return named.join(tests, "field", "left").select(
+        "field", F.coalesce("n", F.lit(0)).alias("n"), F.when(tested, F.col("chi2")).alias("chi2"), F.when(tested, F.col("dof")).alias("dof"),
+        tail("chi2", "dof").alias("p_value"), F.when(tested, F.sqrt(F.col("chi2") / F.col("n"))).alias("cramers_v"))

@@ -8,8 +8,9 @@ aggregations keyed on the record key, each with a single shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -73,6 +74,26 @@ def resent_changes(df: DataFrame, key: Sequence[str] = RECORD_KEY, value: str =
     )
 
 
+def version_history(df: DataFrame, key: Sequence[str] = RECORD_KEY, order: Sequence[str] = VERSION_ORDER) -> DataFrame:
+    """Every distinct row with the span in which it was its key's current version.
+
+    ``valid_from`` replaces the first column of ``order``, the time of receipt; ``valid_to`` is
+    that of the next version (null for the last) and ``is_current`` marks the last. Of rows
+    received together, all but the last have an empty span. Rows are dealt out by key once, for
+    the removal of repeats and the order of versions alike.
+    """
+    received = order[0]
+    following = F.lead(F.struct(received)).over(Window.partitionBy(*key).orderBy(*order))
+    known = df.repartition(*key).distinct().withColumn("_next", following)
+    return known.withColumns({"valid_to": F.col(f"_next.{received}"), "is_current": F.col("_next").isNull()}).drop("_next").withColumnRenamed(received, "valid_from")
+
+
+def as_of(history: DataFrame, moment: datetime | str) -> DataFrame:
+    """The versions of a ``version_history`` that were current at ``moment``."""
+    at = F.lit(moment).cast("timestamp")
+    return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
 def month_of(ts: str):
     """Calendar month (UTC) of a timestamp column, as 'yyyy-MM', whatever the session time zone."""
     return F.date_format(F.to_utc_timestamp(F.col(ts), F.current_timezone()), "yyyy-MM")
