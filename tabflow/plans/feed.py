@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tabflow import students as S
 from tabflow.operators import clean, feed
 from tabflow.plans.sqltext import q, sql_encode, sql_int
+from tabflow.session import job_dir
+from tabflow.sources.feed_inbox import read_inbox
 from tabflow.sources.tables import feed_files, feed_lines, student_records
 
 
@@ -246,3 +248,22 @@ def _numeric_drift_sql() -> str:
 
 
 FEED_VS_HISTORY_NUMERIC_DRIFT_SQL = _numeric_drift_sql()
+
+
+def load_inbox(spark: SparkSession, tables_dir: str, inbox: str) -> DataFrame:
+    """All feed files below ``inbox`` as one typed table, each delivery counted once.
+
+    Files whose lines equal those of an earlier one are left out and listed in ``left_out``;
+    lines that do not split into the fields go to ``quarantine``. Both lie beside ``table``, and a
+    repeated load replaces all three.
+    """
+    out, files = job_dir(spark, "load_inbox", tables_dir), feed_files(spark, tables_dir)
+    lines = read_inbox(spark, inbox)
+    feed.duplicate_files(files, lines).write.mode("overwrite").parquet(f"{out}/left_out")
+    copies = spark.read.parquet(f"{out}/left_out").select("file_name")
+    classified = feed.classify_lines(lines.join(copies, "file_name", "left_anti"))
+    feed.quarantined(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
+    facts = files.select("file_name", "district", "school_year", "arrived_at")
+    rows = clean.typed(feed.data_rows(classified, keep=["file_name"])).join(facts, "file_name", "left")
+    rows.select(*facts.columns, *S.RECORD_FIELDS).write.mode("overwrite").parquet(f"{out}/table")
+    return spark.read.parquet(f"{out}/table")

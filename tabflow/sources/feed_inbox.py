@@ -1,9 +1,9 @@
 """The feed inbox: a folder where delivered feed files arrive, read as a stream or a batch.
 
-Each file is read whole (``wholetext``) and split into numbered lines, so a line keeps
-its file and line number, which a line-based text reader cannot give. A feed file is one
-district-year delivery, so one file per record is a bounded unit of work; many files are
-read in parallel. A trailing newline ends the last line and does not start a new one;
+Lines keep their file and line number, which a line-based text reader does not give. The
+stream reads each file whole and splits it: a feed file is one district-year delivery, a
+bounded unit of work, and many files are read in parallel. The batch reader also splits
+large files between tasks. A trailing newline ends the last line and does not start a new one;
 carriage returns stay on the lines, as on disk.
 
 Files are taken in order of modification time, which the delivery process sets to the
@@ -12,9 +12,11 @@ arrival time, ``maxFilesPerTrigger`` at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabflow.session import written
+
 
 def _qualified(spark: SparkSession, path: str) -> str:
     """The folder as the (decoded) qualified path that its files' paths start with."""
@@ -24,17 +26,20 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString().rstrip("/") + "/"
 
 
-def file_lines(files: DataFrame, root: str) -> DataFrame:
-    """(file_name, line_no, line) from (file path, whole text) rows; names relative to ``root``.
+def _file_name(root: str) -> Column:
+    """A file's name relative to ``root``, from its path.
 
     File paths come percent-encoded: they are decoded first (a literal '+' is kept, which
     form decoding would turn into a space), then the root is cut off.
     """
-    decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
-    name = F.substring(decoded, len(root) + 1, 1 << 20)
+    return F.substring(F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B"))), len(root) + 1, 1 << 20)
+
+
+def file_lines(files: DataFrame, root: str) -> DataFrame:
+    """(file_name, line_no, line) from (file path, whole text) rows; names relative to ``root``."""
     parts = F.split(F.col("value"), "\n", -1)
     parts = F.when(F.col("value").endswith("\n"), F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
-    return files.select(name.alias("file_name"), F.posexplode(parts).alias("pos", "line")).select(
+    return files.select(_file_name(root).alias("file_name"), F.posexplode(parts).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
 
@@ -54,9 +59,19 @@ def read_inbox_stream(spark: SparkSession, inbox_dir: str, max_files_per_trigger
 
 
 def read_inbox(spark: SparkSession, inbox_dir: str) -> DataFrame:
-    """The same lines as a batch read of every file present now."""
-    raw = (
-        spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-        .load(inbox_dir).select(F.col("_metadata.file_path").alias("_path"), "value")
+    """The same lines as a batch read of every file present now, large files by several tasks.
+
+    Lines are read and written once with their place in the part of the file that a task
+    read. The number of lines in each part, one narrow row for each, then tells where the
+    numbers of a part start.
+    """
+    lines = (
+        spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", True).load(inbox_dir)
+        .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"), F.col("value").alias("line"))
     )
-    return file_lines(raw, _qualified(spark, inbox_dir))
+    placed = written(lines.withColumn("_at", F.monotonically_increasing_id()), "inbox_lines")
+    parts = placed.groupBy("_path", "_start").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offset = parts.select("_path", "_start", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    return placed.join(offset, ["_path", "_start"]).select(
+        _file_name(_qualified(spark, inbox_dir)).alias("file_name"), (F.col("_at") + F.col("_offset")).cast("int").alias("line_no"), "line")

@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tabflow import students as S
 from tabflow.operators import feed
+from tabflow.plans.feed import load_inbox
+from tabflow.session import job_dir
 from tabflow.sources.feed_inbox import read_inbox, read_inbox_stream
 from tabflow.streaming import feed as stream
 
@@ -61,6 +64,42 @@ def test_inbox_lines_keep_numbers_and_carriage_returns(spark, inbox):
     assert len(lines) == 6 + 5 + 4
 
 
+def test_large_files_are_read_by_several_tasks_with_the_same_numbers(spark, tmp_path):
+    # Made-up lines of uneven length, blank ones and both line ends among them.
+    box = tmp_path / "inbox"
+    (box / "in").mkdir(parents=True)
+    lines = {f"in/{name}.csv": ["x" * (i * 7 % 90) + ("\r" if i % 3 else "") for i in range(n)] for name, n in (("big +1", 4_000), ("small", 5))}
+    for name, held in lines.items():
+        (box / name).write_bytes("\n".join(held).encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = read_inbox(spark, str(box)).withColumn("part", F.spark_partition_id())
+        found = {(r.file_name, r.line_no): r.line for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == {(name, i + 1): line for name, held in lines.items() for i, line in enumerate(held)}
+
+
+def test_loading_the_inbox_again_gives_the_same_table(spark, tmp_path):
+    # Made-up deliveries: one file, its copy, and one that is not registered and has a short line.
+    row = ";".join(['"GP"', '"F"', "15", *["1"] * 30])
+    box, tables = tmp_path / "inbox", tmp_path / "tables"
+    box.mkdir()
+    for name, text in (("a.csv", f"{row}\n{row}\n"), ("a_copy.csv", f"{row}\n{row}\n"), ("new.csv", f"{row}\r\nshort;line\r\n")):
+        (box / name).write_text(text, newline="")
+    day = lambda d: datetime(2025, 1, d)
+    files = [("a.csv", "D1", 2024, day(1), day(2), 2), ("a_copy.csv", "D1", 2024, day(3), day(4), 2)]
+    spark.createDataFrame(files, "file_name string, district string, school_year int, sent_at timestamp, arrived_at timestamp, declared_rows int").write.parquet(str(tables / "feed_files.parquet"))
+    for _ in range(2):
+        rows = load_inbox(spark, str(tables), str(box)).collect()
+        assert sorted((r.file_name, r.district, r.arrived_at, r.school, r.age, r.G3) for r in rows if r.district) == [("a.csv", "D1", day(2), 0, 15, 1)] * 2
+        assert [(r.file_name, r.school_year) for r in rows if not r.district] == [("new.csv", None)]
+    out = job_dir(spark, "load_inbox", str(tables))
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/left_out").collect()] == [("a_copy.csv", "a.csv")]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/quarantine").collect()] == [("new.csv", 2, 2, "short;line")]
+
+
 def test_stream_equals_batch_and_restart_is_exact(spark, inbox):
     root, box = inbox
     out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
