@@ -70,19 +70,30 @@ def holdout_row(model: Transformer, test: DataFrame, label: str, tags: Mapping[s
     ).withColumns(metric_columns())
 
 
+def partitions_for(rows: int, each: int = 200_000) -> int:
+    """Partitions for a training set: the number follows from the rows alone, so that a fit gives one model on any cluster.
+
+    Up to four, an iterative fit needs no stage to combine its sums.
+    """
+    return max(4, -(-rows // each))
+
+
+def dealt_out(examples: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
+    """Examples in partitions and an order that depend on nothing but themselves, as tree induction needs them."""
+    return examples.repartition(partitions_for(rows), *key).sortWithinPartitions(*key)
+
+
 class Holdout:
     """A persisted train/test pair of assembled examples for one feature set.
 
     ``tagged`` holds every example once with a ``split`` column ('train' or 'test'). It is
-    computed and cached once; the two sets are filters over the cache. Examples are dealt
-    out by ``key`` over a fixed number of partitions and sorted there, because tree
-    induction depends on both: a fit gives the same model on any number of cores. Raise
-    ``partitions`` for training sets that do not fit eight tasks.
+    computed and cached once; the two sets are filters over the cache. ``rows``, about how
+    many there are, decides how many partitions they are dealt out to by ``key``.
     """
 
-    def __init__(self, tagged: DataFrame, key: Sequence[str], label: str = S.LABEL, partitions: int = 8):
+    def __init__(self, tagged: DataFrame, key: Sequence[str], rows: int, label: str = S.LABEL):
         self.label = label
-        self.tagged = tagged.repartition(partitions, *key).sortWithinPartitions(*key).persist(StorageLevel.MEMORY_AND_DISK)
+        self.tagged = dealt_out(tagged, key, rows).persist(StorageLevel.MEMORY_AND_DISK)
         counts = {r["split"]: r["count"] for r in self.tagged.groupBy("split").count().collect()}
         self.n_train, self.n_test = counts.get("train", 0), counts.get("test", 0)
         self.train = self.tagged.where(F.col("split") == "train")

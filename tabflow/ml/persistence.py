@@ -10,13 +10,16 @@ used, so unmarked rows can be scored.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import SparkSession
 
 from tabflow import students as S
 from tabflow.ml.models import assembler
+from tabflow.session import path_exists
 
 PREFIX = "_clean_"
 
@@ -65,3 +68,36 @@ def raw_row_model(classifier, features: Sequence[str]) -> PipelineModel:
 
 def save_overwrite(model, path: str) -> None:
     model.write().overwrite().save(path)
+
+
+def save_version(model, store: str) -> str:
+    """Save ``model`` in a new folder below ``store``, next to the versions before it; returns the folder."""
+    path = f"{store}/versions/{uuid.uuid4().hex}"
+    model.write().save(path)
+    return path
+
+
+def promote(spark: SparkSession, store: str, version: str) -> None:
+    """Make a saved version the current one of ``store``.
+
+    The name of the current version is a file of its own, replaced in one step: whoever loads the
+    model gets the old version or the new one, also after a stop half-way.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = lambda name: jvm.org.apache.hadoop.fs.Path(f"{store}/{name}")
+    written = path(f"next-{uuid.uuid4().hex}")
+    stream = written.getFileSystem(conf).create(written, True)
+    stream.write(bytearray(version.rsplit("/", 1)[1].encode()))
+    stream.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    replace = spark.sparkContext._gateway.new_array(rename, 1)
+    replace[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(written.getFileSystem(conf).getUri(), conf)
+    files.rename(written, path("current"), replace)
+
+
+def current_version(spark: SparkSession, store: str) -> str | None:
+    """The folder of the current version of ``store``; None before the first promotion."""
+    if not path_exists(spark, f"{store}/current"):
+        return None
+    return f"{store}/versions/{spark.read.text(f'{store}/current').first()[0]}"

@@ -7,7 +7,7 @@ and however often a lost task is recomputed. Nothing is collected but two class
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +35,15 @@ def balance_classes(
     seed: int,
     key: Sequence[str],
     fraction: float | None = None,
+    sizes: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Undersample the larger of classes 0 and 1; keep the whole smaller class.
 
     Each row of the larger class is kept with probability min(n0, n1) / max(n0, n1), or
-    ``fraction`` when given. Rows with another label or a null label are dropped.
+    ``fraction`` when given. Rows with another label or a null label are dropped. ``sizes``
+    are the class sizes, if they are known already.
     """
-    sizes = class_sizes(df, label)
+    sizes = sizes or class_sizes(df, label)
     larger = 1 if sizes[1] >= sizes[0] else 0
     if fraction is None:
         fraction = (min(sizes.values()) / max(sizes.values())) if max(sizes.values()) else 1.0

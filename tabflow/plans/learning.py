@@ -16,17 +16,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LinearSVCModel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow import students as S
 from tabflow.ml import models as M
-from tabflow.ml.persistence import raw_row_model, save_overwrite
-from tabflow.operators import clean, evaluation, profile, sampling, versions
+from tabflow.ml.persistence import current_version, promote, raw_row_model, save_overwrite, save_version
+from tabflow.operators import clean, evaluation, feed, profile, sampling, versions
+from tabflow.operators.ordering import running_totals
 from tabflow.plans import records as R
 from tabflow.plans.feed import parse_feed_lines
-from tabflow.session import job_dir
-from tabflow.sources.tables import student_records
+from tabflow.session import files_mark, job_dir, written
+from tabflow.sources.tables import feed_files, feed_lines, student_records, table_path
 
 LINE_KEY = ("source_file", "line_no")
 FAMILIES = ("logistic", "forest", "svm")
@@ -42,16 +44,15 @@ def examples(records: DataFrame, features: Sequence[str]) -> DataFrame:
 def holdout(records: DataFrame, feature_set: str, seed: int | None = None) -> M.Holdout:
     """Balanced, split and assembled examples of one feature set, persisted for reuse."""
     features = S.FEATURE_SETS[feature_set]
-    ex = examples(records, features)
-    balanced = sampling.balance_classes(ex, S.LABEL, S.BALANCE_SEED, LINE_KEY)
-    split_seed = S.SPLIT_SEEDS[feature_set] if seed is None else seed
-    return _holdout_of(balanced, features, split_seed)
+    return _holdout_of(examples(records, features), features, S.SPLIT_SEEDS[feature_set] if seed is None else seed)
 
 
-def _holdout_of(balanced: DataFrame, features: Sequence[str], split_seed: int) -> M.Holdout:
+def _holdout_of(ex: DataFrame, features: Sequence[str], split_seed: int) -> M.Holdout:
+    sizes = sampling.class_sizes(ex, S.LABEL)
+    balanced = sampling.balance_classes(ex, S.LABEL, S.BALANCE_SEED, LINE_KEY, sizes=sizes)
     split = sampling.split_column(S.SPLIT_WEIGHTS, split_seed, LINE_KEY, ("train", "test"))
     tagged = M.assemble(balanced.withColumn("split", split), features, keep=[*LINE_KEY, "split"])
-    return M.Holdout(tagged, LINE_KEY)
+    return M.Holdout(tagged, LINE_KEY, rows=2 * min(sizes.values()))
 
 
 def _evaluate(records: DataFrame, runs: Mapping[str, Sequence[tuple[str, Mapping]]]) -> DataFrame:
@@ -166,8 +167,7 @@ def _evaluate_cleaned(cleaned: DataFrame, runs) -> DataFrame:
     for feature_set, candidates in runs.items():
         features = S.FEATURE_SETS[feature_set]
         ex = clean.drop_incomplete(cleaned, list(features) + [S.LABEL])
-        balanced = sampling.balance_classes(ex, S.LABEL, S.BALANCE_SEED, LINE_KEY)
-        plans.append((_holdout_of(balanced, features, S.SPLIT_SEEDS[feature_set]), feature_set, candidates))
+        plans.append((_holdout_of(ex, features, S.SPLIT_SEEDS[feature_set]), feature_set, candidates))
     return _collect_metrics(cleaned.sparkSession, plans)
 
 
@@ -233,17 +233,22 @@ def train_scoring_model(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     paths = {"svm": f"{out}/svm", "raw": f"{out}/raw", "clean": clean_path}
     save_overwrite(svm, paths["svm"])
     save_overwrite(raw_row_model(svm, S.SCORING_FEATURES), paths["raw"])
-    _TRAINED[(spark.sparkContext.applicationId, tables_dir.rstrip("/"))] = paths
+    _TRAINED[_training_key(spark, tables_dir)] = paths
     return paths
 
 
-_TRAINED: dict[tuple[str, str], dict[str, str]] = {}
+_TRAINED: dict[tuple[str, ...], dict[str, str]] = {}
+
+
+def _training_key(spark: SparkSession, tables_dir: str) -> tuple[str, ...]:
+    """Changes with the application and with the files of the records that the model learns from."""
+    return spark.sparkContext.applicationId, tables_dir.rstrip("/"), files_mark(spark, table_path(tables_dir, "student_records"))
 
 
 def saved_scoring_model(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     """Paths of the scoring model saved for these tables in this Spark application,
-    training and saving it first if that has not happened yet."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    training and saving it first if that has not happened since the records last changed."""
+    key = _training_key(spark, tables_dir)
     if key not in _TRAINED:
         _TRAINED[key] = train_scoring_model(spark, tables_dir)
     return _TRAINED[key]
@@ -278,3 +283,89 @@ def batch_scoring_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame
     ex = clean.cleaned_examples(latest, S.SCORING_FEATURES, require_label=False)
     return model.transform(M.assemble(ex, S.SCORING_FEATURES, keep=["student_id", "school_year"])).select(
         "student_id", "school_year", "prediction")
+
+
+PROMOTION_SCHEMA = (
+    "model string, n_train bigint, n_test bigint, tp bigint, fp bigint, tn bigint, fn bigint, accuracy double, "
+    "precision_0 double, recall_0 double, f1 double, auc_hard double, promoted boolean"
+)
+
+
+def delivered_examples(files: DataFrame, lines: DataFrame, tenths: int = 7) -> DataFrame:
+    """Marked feed rows as examples, with ``later``: whether their file is past the first ``tenths`` tenths of files by arrival.
+
+    Copies of earlier deliveries are left out.
+    """
+    # Written before the joins: the optimizer takes minutes to carry the cleaning's conditions through them.
+    rows = written(M.assemble(clean.cleaned_examples(feed.parse_lines(lines), S.SCORING_FEATURES), S.SCORING_FEATURES, keep=["file_name"]), "marked_rows")
+    rows = rows.join(feed.duplicate_files(files, lines), "file_name", "left_anti")
+    marked = rows.select("file_name").distinct().join(files.select("file_name", "arrived_at"), "file_name", "left").withColumn("place", F.lit(1))
+    marked = written(marked, "delivered_files")
+    placed = running_totals(marked, ["arrived_at", "file_name"], ["place"])
+    late = placed.select("file_name", (F.col("place") > tenths * marked.count() // 10).alias("later"))
+    return rows.join(late, "file_name").drop("file_name")
+
+
+def model_store(spark: SparkSession, tables_dir: str) -> str:
+    """The folder whose current version is the classifier last promoted for these tables."""
+    return f"{job_dir(spark, 'retrain_and_promote_model', tables_dir)}/store"
+
+
+def retrain_and_promote_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain the scoring classifier with delivered rows; it replaces the saved one if it does better on later deliveries."""
+    store = model_store(spark, tables_dir)
+    history = R.read_clean_records(spark, R.write_clean_records(student_records(spark, tables_dir), f"{store}/clean_records"))
+    delivered = written(delivered_examples(feed_files(spark, tables_dir), feed_lines(spark, tables_dir)), "delivered_examples")
+    old = M.assemble(history, S.SCORING_FEATURES)
+    test, new = delivered.where("later").drop("later"), delivered.where("not later").drop("later")
+    n_test, rows, saved = test.count(), [], {}
+    for name, examples_of in (("current", old), ("retrained", old.unionByName(new))):
+        model = M.estimator("svm", S.SCORING_SVM).fit(examples_of)
+        saved[name] = save_version(model, store)
+        if name == "current":
+            promote(spark, store, saved[name])
+        rows += M.holdout_row(model, test, S.LABEL, {"model": name}, examples_of.count(), n_test).collect()
+    current, retrained = rows
+    best = "retrained" if (retrained.accuracy or 0) > (current.accuracy or 0) else "current"
+    promote(spark, store, saved[best])
+    return spark.createDataFrame([(*r, r.model == best) for r in rows], PROMOTION_SCHEMA)
+
+
+def promoted_model(spark: SparkSession, tables_dir: str) -> LinearSVCModel:
+    """The classifier that ``retrain_and_promote_model`` left as the saved one."""
+    return LinearSVCModel.load(current_version(spark, model_store(spark, tables_dir)))
+
+
+def with_next_outcome(students: DataFrame, mark: str = "G3") -> DataFrame:
+    """Add failed_next: 1 if the student fails the following school year, 0 if not, null if that mark is not known."""
+    following = F.lead(F.struct("school_year", mark)).over(Window.partitionBy("student_id").orderBy("school_year"))
+    known = F.col("_next.school_year") == F.col("school_year") + 1
+    return students.withColumn("_next", following).withColumn("failed_next", F.when(known, (F.col(f"_next.{mark}") < S.PASS_MARK).cast("int"))).drop("_next")
+
+
+def next_year_failure_warning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each student of the last two years is to fail the next one.
+
+    A forest learns from all years whose outcome was known two years before the last. The year
+    before the last is its test; how well it does there is written to ``metrics`` in the job's
+    folder. A missing value is a value of its own below all others, so no row is left out.
+    """
+    students = clean.typed(versions.latest_version(student_records(spark, tables_dir)))
+    rows = written(with_next_outcome(students).select("student_id", "school_year", "failed_next", *S.RECORD_FIELDS), "failure_warning")
+    last = rows.agg(F.max("school_year")).first()[0]
+    if last is None:
+        return rows.select("student_id", "school_year", F.lit(None).cast("double").alias("fail_risk"), "failed_next")
+    filled = rows.withColumns({f: F.coalesce(f, F.lit(-1)) for f in S.RECORD_FIELDS})
+    known, asked = filled.where((F.col("school_year") <= last - 2) & F.col("failed_next").isNotNull()), filled.where(F.col("school_year") >= last - 1)
+    sizes = sampling.class_sizes(known, "failed_next")
+    if not all(sizes.values()):
+        return asked.select("student_id", "school_year", F.lit(None).cast("double").alias("fail_risk"), "failed_next")
+    key = ["student_id", "school_year"]
+    learned = M.dealt_out(M.assemble(known, S.RECORD_FIELDS, label="failed_next", keep=key), key, sum(sizes.values()))
+    model = M.estimator("forest", S.WARNING_FOREST, label="failed_next").fit(learned)
+    scored = model.transform(M.assembler(S.RECORD_FIELDS).transform(asked)).select(*key, vector_to_array("probability")[1].alias("fail_risk"), "failed_next")
+    tested = scored.where(F.col("school_year") == last - 1).withColumn("warned", (F.col("fail_risk") >= 0.5).cast("int"))
+    out = job_dir(spark, "next_year_failure_warning", tables_dir)
+    evaluation.confusion_metrics(tested, "failed_next", "warned").withColumn(
+        "auc_score", F.lit(M.auc_from_scores(tested, "failed_next", "fail_risk")).cast("double")).write.mode("overwrite").parquet(f"{out}/metrics")
+    return scored

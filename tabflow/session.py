@@ -71,6 +71,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+def files_mark(spark: SparkSession, path: str) -> str:
+    """Number, size and latest change of the files at ``path``, to tell whether a stored table has changed."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    count = size = changed = 0
+    while files.hasNext():
+        found = files.next()
+        count, size, changed = count + 1, size + found.getLen(), max(changed, found.getModificationTime())
+    return f"{count}-{size}-{changed}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm

@@ -171,6 +171,9 @@ STUDY_CHOICES = {
 SCORING_SVM = {"maxIter": 10, "regParam": 0, "depth": 2, "threshold": 0.5}
 SCORING_FEATURES = FEATURE_SETS["g1g2"]
 
+# The forest that warns of failing next year.
+WARNING_FOREST = {"numTrees": 40, "maxDepth": 7, "subset": "onethird"}
+
 # The vertex table's attributes, in order.
 VERTEX_ATTRIBUTES = (
     "age", "traveltime", "studytime", "failures", "famrel", "freetime", "goout",

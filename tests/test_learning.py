@@ -3,6 +3,8 @@ a reloaded model predicts the same, and the raw-row model equals the two-step sc
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
@@ -132,3 +134,79 @@ def test_forest_reruns_agree(spark, tables_small):
     b = h.fit("forest", params).transform(h.test).select("source_file", "line_no", "prediction")
     assert a.count() > 0 and a.exceptAll(b).count() == 0
     h.release()
+
+
+def test_forest_is_the_same_on_any_number_of_cores(tables_small):
+    import subprocess
+    import sys
+
+    fit = (
+        "import sys; from tabflow.session import local_session; from tabflow.plans import learning as L; from tabflow import students as S\n"
+        "spark = local_session(cores=sys.argv[1]); h = L.holdout(spark.read.parquet(sys.argv[2]), 'base')\n"
+        "print(hash(h.fit('forest', S.STUDY_CHOICES['base']['forest']).toDebugString.split(chr(10), 1)[1]))"
+    )
+    run = lambda cores: subprocess.run([sys.executable, "-c", fit, cores, f"{tables_small}/student_records.parquet"], capture_output=True, text=True, check=True,
+                                       env=os.environ | {"PYTHONHASHSEED": "0", "PYTHONPATH": os.getcwd()}).stdout.split()[-1]
+    assert run("1") == run("4")
+
+
+def test_training_partitions_follow_the_rows():
+    assert [M.partitions_for(n) for n in (0, 800_000, 800_001, 10**9)] == [4, 4, 5, 5_000]
+
+
+def test_promoted_model_is_the_saved_one(spark, tables_mid):
+    current, retrained = L.retrain_and_promote_model(spark, tables_mid).collect()
+    assert (current.model, retrained.model) == ("current", "retrained") and retrained.n_train > current.n_train
+    assert current.tp + current.fn == retrained.tp + retrained.fn and current.tn + current.fp == retrained.tn + retrained.fp
+    assert current.tp + current.fp + current.tn + current.fn == current.n_test > 0
+    assert retrained.promoted == (retrained.accuracy > current.accuracy) and current.promoted != retrained.promoted
+    best = retrained if retrained.promoted else current
+    test = L.delivered_examples(L.feed_files(spark, tables_mid), L.feed_lines(spark, tables_mid)).where("later")
+    scored = evaluation.confusion_metrics(L.promoted_model(spark, tables_mid).transform(test), S.LABEL, "prediction").first()
+    assert (scored.tp, scored.fp, scored.tn, scored.fn) == (best.tp, best.fp, best.tn, best.fn)
+
+
+def test_a_stop_before_promotion_keeps_the_saved_model(spark, tmp_path):
+    from pyspark.ml.classification import LinearSVCModel
+    from pyspark.ml.linalg import Vectors
+
+    from tabflow.ml.persistence import current_version, promote, save_version
+
+    store = str(tmp_path / "store")
+    fit = lambda turn: M.estimator("svm", S.SCORING_SVM).fit(
+        spark.createDataFrame([(i % 2, Vectors.dense(turn * (i % 2), 1.0)) for i in range(20)], ["G3", "features"]))
+    assert current_version(spark, store) is None
+    first, second = save_version(fit(1.0), store), save_version(fit(-1.0), store)
+    promote(spark, store, first)
+    # The second model is saved, but the run stopped before it was promoted.
+    assert current_version(spark, store).endswith(first.rsplit("/", 1)[1])
+    promote(spark, store, second)
+    assert LinearSVCModel.load(current_version(spark, store)).coefficients[0] < 0
+
+
+def test_failure_warning_ranks_the_test_year(spark, tables_mid):
+    got = L.next_year_failure_warning(spark, tables_mid)
+    latest = R.latest_record_version(spark, tables_mid)
+    last = latest.agg(F.max("school_year")).first()[0]
+    assert got.count() == latest.where(F.col("school_year") >= last - 1).count()
+    assert got.where("fail_risk is null or fail_risk < 0 or fail_risk > 1").count() == 0
+    assert got.where((F.col("school_year") == last) & F.col("failed_next").isNotNull()).count() == 0
+    assert M.auc_from_scores(got.where(F.col("school_year") == last - 1), "failed_next", "fail_risk") >= 0.7
+    again = L.next_year_failure_warning(spark, tables_mid)
+    assert got.exceptAll(again).count() == 0
+
+
+def test_failed_next_takes_the_following_year_only(spark):
+    rows = [("a", 2019, 10), ("a", 2020, 11), ("a", 2022, 15), ("a", 2023, None), ("b", 2019, 9), ("b", 2020, 12)]
+    got = L.with_next_outcome(spark.createDataFrame(rows, "student_id string, school_year int, G3 int")).collect()
+    assert {(r.student_id, r.school_year): r.failed_next for r in got} == {
+        ("a", 2019): 1, ("a", 2020): None, ("a", 2022): None, ("a", 2023): None, ("b", 2019): 0, ("b", 2020): None}
+
+
+def test_saved_model_is_trained_again_when_the_records_change(spark, tables_small, tmp_path):
+    records = spark.read.parquet(f"{tables_small}/student_records.parquet")
+    records.write.parquet(str(tmp_path / "student_records.parquet"))
+    before = L.saved_scoring_model(spark, str(tmp_path))
+    assert L.saved_scoring_model(spark, str(tmp_path)) is before
+    records.where("school_year > 2018").write.mode("overwrite").parquet(str(tmp_path / "student_records.parquet"))
+    assert L.saved_scoring_model(spark, str(tmp_path)) is not before
