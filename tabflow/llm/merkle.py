@@ -39,19 +39,24 @@ def proof(path: Column) -> Column:
     return F.array_join(F.transform(path, lambda step: F.concat(step["left"], step["right"])), "")
 
 
+def _in_files(df: DataFrame, rows: int, each: int = 10_000) -> DataFrame:
+    """About ``rows`` rows in as few partitions as they need: the upper levels are small."""
+    return df.coalesce(max(1, rows // each))
+
+
 def _levels(leaves: DataFrame) -> list[DataFrame]:
     """Nodes by level, leaves first: tree, size (its leaves), low, high, digest and parts, its children."""
     levels, width = [leaves], 1
-    most = leaves.agg(F.max("size")).first()[0] or 0
+    most, count = leaves.agg(F.coalesce(F.max("size"), F.lit(0)), F.count("*")).first()
     while width < most:
         run = F.floor(F.col("low") / (width * FAN))
         parts = F.sort_array(F.collect_list(F.struct("low", "high", "digest")))
         runs = levels[-1].where(F.col("size") > width).groupBy("tree", "size", run).agg(parts.alias("parts"))
-        levels.append(stored(runs.select(
+        width *= FAN
+        levels.append(stored(_in_files(runs.select(
             "tree", "size", F.col("parts")[0]["low"].alias("low"), F.element_at("parts", -1)["high"].alias("high"),
             F.sha2(F.array_join("parts.digest", ""), 256).alias("digest"), "parts",
-        ), "manifest"))
-        width *= FAN
+        ), count // width), "manifest"))
     return levels
 
 
@@ -98,11 +103,12 @@ def manifest(rows: DataFrame, group: str, order: Sequence[str], digest: str = "l
     node = ("size", F.col("rank").alias("low"), F.col("rank").alias("high"), "digest")
     leaves = stored(ranked.select("tree", *node, "row"), "manifest")
     levels = _levels(leaves)
-    subroots = stored(_tops(levels), "manifest")
+    trees = leaves.where("low = 0").count()
+    subroots = stored(_in_files(_tops(levels), trees), "manifest")
 
     # The trees' roots are leaves in turn, of a single tree.
-    trees = in_groups(subroots.select(F.lit("").alias("one"), "tree", "digest", F.col("size").alias("leaves")), "one", ["tree"])
-    upper = _levels(stored(trees.select(F.col("one").alias("tree"), *node, F.struct("tree", "leaves").alias("row")), "manifest"))
+    hanging = in_groups(subroots.select(F.lit("").alias("one"), "tree", "digest", F.col("size").alias("leaves")), "one", ["tree"])
+    upper = _levels(stored(_in_files(hanging.select(F.col("one").alias("tree"), *node, F.struct("tree", "leaves").alias("row")), trees), "manifest"))
     top = _tops(upper).withColumns({"path": F.array().cast(PATH), "root": F.struct(F.col("digest").alias("root"), F.col("digest").alias("subroot"))})
     hung = _with_paths(upper, top).select("row.tree", F.col("row.leaves").alias("size"), "path", F.struct("root.root", F.col("digest").alias("subroot")).alias("root"))
-    return _with_paths(levels, stored(hung, "manifest")).select("row.*", "root.subroot", "root.root", "path")
+    return _with_paths(levels, stored(_in_files(hung, trees), "manifest")).select("row.*", "root.subroot", "root.root", "path")
