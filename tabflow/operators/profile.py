@@ -12,6 +12,7 @@ of distinct values, not by the number of rows.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -253,8 +254,9 @@ def pearson(df: DataFrame, pairs: Sequence[tuple[str, str]], with_n: bool = True
     k = len(fields)
     idx = {f: i for i, f in enumerate(fields)}
     g = _gram_sums(df, fields)
-    pair_rows = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                   F.lit(idx[a]).alias("i"), F.lit(idx[b]).alias("j")) for a, b in pairs])
+    # One literal for all pairs: a column expression for each would take seconds to build.
+    listed = json.dumps([{"col_a": a, "col_b": b, "i": idx[a], "j": idx[b]} for a, b in pairs])
+    pair_rows = F.from_json(F.lit(listed), "array<struct<col_a string, col_b string, i int, j int>>")
     out = g.select("g", F.inline(pair_rows))
     block = k * k
 
