@@ -20,6 +20,8 @@ from tabflow.llm.common import pack
 
 #: Words remembered by a task before it starts afresh.
 REMEMBERED = 500_000
+#: How special tokens start.
+SPECIAL = "<|"
 #: Texts taken out of a batch together.
 AT_A_TIME = 256
 
@@ -61,10 +63,16 @@ def word_ids(tokenizer_json: str) -> WordIds:
 def encode_words(text: Column, tokenizer_json: str, end_id: int | None = None) -> Column:
     """Packed ids of each whole text, followed by ``end_id`` where one is given.
 
-    For tokenizers that lower-case and drop white space. Null counts as empty.
+    For tokenizers that lower-case and drop white space. Null counts as empty. Special tokens
+    are matched before a text is lower-cased, so texts that may hold one are encoded whole.
     """
     end = b"" if end_id is None else pack([end_id])
 
+    def ids(known: WordIds, t: str) -> bytes:
+        if SPECIAL in t:
+            return pack(known.tokenizer.encode(t, add_special_tokens=False).ids)
+        return b"".join(map(known.__getitem__, t.encode().lower().split()))
+
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = word_ids(tokenizer_json)
@@ -73,6 +81,6 @@ def encode_words(text: Column, tokenizer_json: str, end_id: int | None = None) -
                 if len(known) > REMEMBERED:
                     known.clear()
                 some = texts.slice(i, AT_A_TIME).to_pylist()
-                yield pa.array([b"".join(map(known.__getitem__, t.encode().lower().split())) + end if t else end for t in some], pa.binary())
+                yield pa.array([ids(known, t) + end if t else end for t in some], pa.binary())
 
     return encode(text)
