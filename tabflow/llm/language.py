@@ -49,7 +49,7 @@ class WordScores(dict):
     def score(self, word: str) -> np.ndarray | float:
         if (known := self.model.words.get(word)) is not None:
             return known
-        marked, grams = f" {word[:60]} ", self.model.grams
+        marked, grams = f" {word} ", self.model.grams
         for n in range(min(LONGEST, len(marked)), 0, -1):
             found = [g for i in range(len(marked) - n + 1) if (g := grams.get(marked[i : i + n])) is not None]
             if found:
@@ -60,8 +60,8 @@ class WordScores(dict):
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", max_documents: int = 2_000, max_words: int = 50_000) -> LanguageModel:
     """Learn from about ``max_documents`` documents of each language, chosen by a hash of the text.
 
-    Rows with a null language or text are left out. The ``max_words`` most frequent words are
-    kept as words; all words count towards the n-grams.
+    Rows with a null language or text are left out. The ``max_words`` words most frequent in their
+    language are kept as words; all words count towards the n-grams.
     """
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     sizes = usable.groupBy("lang").count()
@@ -77,7 +77,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", max_documen
             for name, words in found.items():
                 own = grams.setdefault(name, Counter())
                 for word, n in words.items():
-                    marked = f" {word[:60]} "
+                    marked = f" {word} "
                     for size in range(1, LONGEST + 1):
                         for i in range(len(marked) - size + 1):
                             own[marked[i : i + size]] += n
@@ -86,9 +86,12 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", max_documen
                     yield pd.DataFrame({"kind": kind, "lang": name, "item": list(table), "n": list(table.values())})
 
     counts = sample.select("lang", "text").mapInPandas(count, "kind string, lang string, item string, n long").groupBy("kind", "item", "lang").agg(F.sum("n").alias("n"))
-    by_item = counts.groupBy("kind", "item").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"), F.sum("n").alias("all"))
-    words = by_item.where("kind = 'word' and all > 1").orderBy(F.desc("all"), "item").limit(max_words).collect()
-    grams = by_item.where("kind = 'gram' and all > 1").orderBy(F.desc("all"), "item").limit(max_words).collect()
+    # Items compete by their share within a language, so that rare languages keep theirs.
+    totals = counts.groupBy("kind", "lang").agg(F.sum("n").alias("whole"))
+    by_item = counts.join(totals, ["kind", "lang"]).groupBy("kind", "item").agg(
+        F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"), F.sum("n").alias("all"), F.max(F.col("n") / F.col("whole")).alias("share"))
+    words = by_item.where("kind = 'word' and all > 1").orderBy(F.desc("share"), "item").limit(max_words).collect()
+    grams = by_item.where("kind = 'gram' and all > 1").orderBy(F.desc("share"), "item").limit(max_words).collect()
     languages = sorted({name for row in (*words, *grams) for name in row.n})
 
     def table(rows: list) -> dict[str, np.ndarray]:
