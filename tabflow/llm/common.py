@@ -18,8 +18,16 @@ def held_out(key: Column) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
 
-def bounded_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
-    """At most ``rows`` rows, the same ones on every run: those whose keys hash lowest."""
+def bounded_sample(df: DataFrame, rows: int, *keys: str, of: int) -> DataFrame:
+    """At most ``rows`` rows, the same ones on every run: those whose keys hash lowest.
+
+    ``of`` is the number of rows of ``df``. Hashes far above the share that is wanted are left
+    out before rows are ordered, so that the one task which orders them gets few more than
+    ``rows``. Where very many rows repeat a key, the sample may be smaller.
+    """
+    wanted = rows + 6 * rows**0.5 + 20
+    if wanted < of:
+        df = df.where(F.xxhash64(*keys) < int(2**64 * wanted / of) - 2**63)
     return df.orderBy(F.xxhash64(*keys), *keys).limit(rows)
 
 

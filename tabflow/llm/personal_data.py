@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.common import bounded_sample
+from tabflow.llm.common import bounded_sample, stored
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
@@ -226,7 +226,8 @@ def fit(documents: DataFrame, text: str = "text", max_examples: int = 2_000) ->
         return pd.Series([[t[max(0, run[0][0] - 24) : run[-1][1] + 1] for _, run in runs(t, RUN) if run[-1][1] - run[0][0] <= 200] for t in texts], dtype=object)
 
     found = documents.where(F.col(text).rlike("[0-9@]")).select(F.explode(passages(text)).alias("passage")).distinct()
-    return fit_field([r.passage for r in bounded_sample(found, max_examples, "passage").collect()])
+    found = stored(found, "passages")
+    return fit_field([r.passage for r in bounded_sample(found, max_examples, "passage", of=found.count()).collect()])
 
 
 def find(text: Column, weights: np.ndarray) -> Column:

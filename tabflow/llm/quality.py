@@ -175,7 +175,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, key: str, text: str
     Of several labels for a document the mean decides, half or more being 1.
     """
     one = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg((F.avg(label) >= 0.5).cast("int").alias("label"))
-    chosen = bounded_sample(one, max_labelled, key).withColumnRenamed(key, "_key")
+    chosen = bounded_sample(one, max_labelled, key, of=one.count()).withColumnRenamed(key, "_key")
     # Bounded by max_labelled rows of two numbers.
     return documents.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(text).alias("text"), "label")
 
