@@ -1,26 +1,33 @@
 """Secrets left in texts, told from look-alikes by a random forest; Spark SQL and MLlib only.
 
 Every long run of key characters in a word with a digit or an inner capital is a candidate, so
-that links, markup and minified code give up each of theirs. The forest judges it by its
-length, how often its characters change class, how much of it the corpus's own vocabulary
-covers, the path it was found under and the words before it. It learns from labelled
-findings, so what counts as a false positive is for the user's reviewers to say.
+that links, markup and minified code give up each of theirs; so is a shorter run given to a
+telling name, as in ``password=``. The forest judges it by its length, how often its characters
+change class, how much of it the corpus's own vocabulary covers, the path it was found under and
+the words before it. It learns from labelled findings, so what counts as a false positive is for
+the user's reviewers to say.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.common import stored
 
-SHORTEST = 12
+#: The shortest value under any name, and the shortest one given to a telling name.
+SHORTEST, SHORTEST_NAMED = 12, 6
+KEY = r"[A-Za-z0-9+/_\-]"
+NAMED = r"(?i:key|token|secret|passw[a-z]{0,4}|pwd|auth|credentials?|bearer)[\"']?[:=][\"']?"
+NAMED_VALUE = rf"{NAMED}{KEY}{{{SHORTEST_NAMED},}}"
 #: A run of key characters.
-CANDIDATE = rf"[A-Za-z0-9+/_\-]{{{SHORTEST},}}"
+CANDIDATE = rf"(?:{KEY}{{{SHORTEST},}}|(?<={NAMED}){KEY}{{{SHORTEST_NAMED},}})"
+#: Columns onto which the words around a value are hashed.
+HASHED = 32
 #: What stands between two candidates of a word, and the later one; an equals sign before more key characters is no padding.
 NEXT = rf"(?s)\G(.*?)({CANDIDATE}(?:={{1,2}}+(?![A-Za-z0-9+/_\-]))?)"
 NAMES = r"(?i)(key|token|secret|passw|pwd|auth|credential|bearer)"
@@ -40,14 +47,14 @@ def candidates(documents: DataFrame, key: str = "doc_id", path: str = "source",
     and the two words before it, or the candidate before it in the same word.
     """
     words = F.split(F.col(text), r"\s+")
-    likely = F.col(text).rlike(CANDIDATE)
+    likely = F.col(text).rlike(rf"{KEY}{{{SHORTEST},}}|{NAMED_VALUE}")
     found = documents.where(likely).select(F.col(key), F.col(path).cast("string").alias("path"), words.alias("words")).select(
         key, "path", F.explode(F.filter(
             F.transform("words", lambda w, i: F.struct(
                 i.alias("position"), w.alias("word"),
                 F.concat_ws(" ", F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2)))).alias("before"),
             )),
-            lambda c: (F.length(c["word"]) >= SHORTEST) & c["word"].rlike(r"[0-9]|[a-z][A-Z]") & c["word"].rlike(CANDIDATE),
+            lambda c: (c["word"].rlike(r"[0-9]|[a-z][A-Z]") & c["word"].rlike(rf"{KEY}{{{SHORTEST},}}")) | c["word"].rlike(NAMED_VALUE),
         )).alias("c")
     )
     parts = found.select(
@@ -77,26 +84,39 @@ def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
     count = lambda pattern: F.regexp_count(value, F.lit(pattern))
     path = F.coalesce("path", F.lit(""))
     flag = lambda c: c.cast("double")
+    words_before = F.regexp_extract_all(F.lower("context"), F.lit(r"(\p{L}+)"), 1)
+    folders = F.transform(F.split(F.lower(path), "/"), lambda folder: F.concat(F.lit("/"), folder))
     return found.join(known, value == F.col("_value"), "left").withColumns({
         "length": length.cast("double"), "digit_share": count("[0-9]") / length, "upper_share": count("[A-Z]") / length,
         "class_changes": changes(F.lower(classes)) / length, "case_changes": changes(F.regexp_replace(classes, "0", "")) / length,
         "known_share": F.coalesce("known", F.lit(0)) / length,
         "sample_path": flag(path.rlike(SAMPLE_PATH)), "path_depth": F.regexp_count(path, F.lit("/")).cast("double"),
         "assigned": flag(F.col("context").rlike(r"[=:]\s*[\"']?$")), "named_secret": flag(F.col("context").rlike(NAMES)), "named_harmless": flag(F.col("context").rlike(HARMLESS)),
+        "around": F.coalesce(F.concat(words_before, folders), folders),
     }).drop("_value", "known")
 
 
-def fit(findings: DataFrame, words: DataFrame, trees: int = 40, depth: int = 8, seed: int = 17) -> PipelineModel:
-    """A forest from labelled findings: path, value, context and a 0/1 label (1: a secret)."""
+def fit(findings: DataFrame, words: DataFrame, trees: int = 40, depth: int = 8, seed: int = 17) -> PipelineModel | None:
+    """A forest from labelled findings: path, value, context and a 0/1 label (1: a secret); None if there are none."""
     known = stored(findings.where("label is not null").select("path", "value", "context", F.col("label").cast("double").alias("label")), "findings")
+    if known.isEmpty():
+        return None
     rows = stored(with_features(known, words), "examples")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featuresCol="features", labelCol="label")
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
+    hashed = HashingTF(numFeatures=HASHED, binary=True, inputCol="around", outputCol="hashed")
+    return Pipeline(stages=[hashed, VectorAssembler(inputCols=[*FEATURES, "hashed"], outputCol="features"), forest]).fit(rows)
 
 
-def scan(documents: DataFrame, forest: PipelineModel, words: DataFrame, key: str = "doc_id", path: str = "source", text: str = "text") -> DataFrame:
-    """Every candidate of every whole text, with its probability and whether it is taken for a secret (0.5 or more)."""
-    found = stored(candidates(documents, key, path, text), "secret_candidates")
-    judged = forest.transform(with_features(found, words))
-    probability: Column = vector_to_array("probability")[1]
+def scan(documents: DataFrame, forest: PipelineModel | None, words: DataFrame, key: str = "doc_id", path: str = "source", text: str = "text") -> DataFrame:
+    """Every candidate of every whole text, with its probability and whether it is taken for a secret (0.5 or more).
+
+    Without a forest, both are null.
+    """
+    found = candidates(documents, key, path, text)
+    if forest is None:
+        judged, probability = found, F.lit(None).cast("double")
+    else:
+        judged = forest.transform(with_features(stored(found, "secret_candidates"), words))
+        # Where all findings had one label, the forest knows of no other.
+        probability = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
     return judged.select(key, "path", "position", "value", "context", probability.alias("probability")).withColumn("is_secret", F.col("probability") >= 0.5)
