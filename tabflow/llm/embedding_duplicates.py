@@ -102,8 +102,8 @@ def unit_vectors(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _links(queries: _Block, block: _Block, cosine: float) -> pd.DataFrame:
-    """What two blocks tell of each other's vectors.
+def _links(queries: _Block, block: _Block, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
+    """What two blocks tell of each other's vectors, as columns id, near, n and whether they are sure.
 
     Rows that are sure say, per vector, how many vectors it links with and the smallest in
     reach of it here. The others are pairs (id, near) too close to ``cosine`` for their codes.
@@ -113,12 +113,17 @@ def _links(queries: _Block, block: _Block, cosine: float) -> pd.DataFrame:
     # Products of codes are whole numbers, so a pair has the same one wherever it is met.
     product, other = q @ v.T, q_ids[:, None] != v_ids
     limit, error = cosine * CODED**2, 1.001 * CODED * (q.shape[1] ** 0.5 + 1)
-    open_q, open_v = np.nonzero((np.abs(product - limit) <= error) & other)
-    pairs = pd.DataFrame({"id": q_ids[open_q], "near": v_ids[open_v], "n": 0, "sure": False})
-    near = (product > limit + error) & other
+    near = (product >= limit - error) & other
+    if not near.any():
+        return
+    unsure = near & (product <= limit + error)
+    if unsure.any():
+        open_q, open_v = np.nonzero(unsure)
+        yield q_ids[open_q], v_ids[open_v], np.zeros(len(open_q), int), False
+        near &= ~unsure
     rows, cols = near.any(1), near.any(0)
     if not rows.any():
-        return pairs
+        return
     near, q_ids, v_ids = near[np.ix_(rows, cols)], q_ids[rows], v_ids[cols]
     # A pair whose ends visit each other's cells is met twice: each end then counts its own visit.
     q_cell = np.frombuffer(queries.cells, "<i4")[rows]
@@ -133,8 +138,8 @@ def _links(queries: _Block, block: _Block, cosine: float) -> pd.DataFrame:
         if (q_next == q_low).all() and (v_next == v_low).all():
             break
         q_low, v_low = q_next, v_next
-    sure = pd.DataFrame({"id": np.concatenate((q_ids, v_ids)), "near": np.concatenate((q_low, v_low)), "n": np.concatenate((q_n, v_n)), "sure": True})
-    return pd.concat((sure, pairs))
+    yield q_ids, q_low, q_n, True
+    yield v_ids, v_low, v_n, True
 
 
 def _confirmed(pairs: DataFrame, distinct: DataFrame, cosine: float) -> DataFrame:
@@ -229,9 +234,11 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for r in batch.itertuples(index=False):
-                queries = _Block(r.q_ids, r.q_copies, r.q_cells, r.q_codes)
-                yield _links(queries, _Block(r.ids, r.copies, b"", r.codes, r.visits), cosine)
+            found = [part for r in batch.itertuples(index=False) for part in _links(
+                _Block(r.q_ids, r.q_copies, r.q_cells, r.q_codes), _Block(r.ids, r.copies, b"", r.codes, r.visits), cosine)]
+            if found:
+                ids, near, n, sure = zip(*found)
+                yield pd.DataFrame({"id": np.concatenate(ids), "near": np.concatenate(near), "n": np.concatenate(n), "sure": np.repeat(sure, list(map(len, ids)))})
 
     queries = blocks.mapInPandas(visitors, "cell int, q_ids binary, q_copies binary, q_cells binary, q_codes binary")
     met = stored(queries.join(blocks, "cell").drop("cells").mapInPandas(compared, "id long, near long, n long, sure boolean"), "links")
