@@ -11,51 +11,56 @@ document by document, so texts are never shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCKS = 256
-#: Weights need the sizes of all sources together, so there may be this many.
-MAX_SOURCES = 10_000
+from tabflow.llm.common import stored
 
+BLOCKS = 256
 
-def entropy(weights: list[float]) -> float:
-    return -sum(w * math.log(w) for w in weights if w > 0)
 
+def boundary(fits: Callable[[float], bool]) -> tuple[float, float]:
+    """Bisect the exponent: the greatest found, 0 to 1, that ``fits``, and the least that does not.
 
-def tempered(shares: list[float], exponent: float) -> list[float]:
-    raised = [s**exponent if s > 0 else 0.0 for s in shares]
-    total = sum(raised)
-    return [r / total for r in raised] if total else raised
+    What fits at an exponent fits at every smaller one. Where all or none do, both are that end.
+    """
+    if fits(1.0):
+        return 1.0, 1.0
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        middle = (low + high) / 2
+        low, high = (middle, high) if fits(middle) else (low, middle)
+    return low, high
 
 
-def mixing_weights(tokens: list[int], max_passes: float | None = None, min_entropy: float | None = None) -> list[float]:
-    """Weights of sources that hold ``tokens``.
+def mixing_weights(sizes: DataFrame, max_passes: float | None = None, min_entropy: float | None = None) -> DataFrame:
+    """Add weight to sources that hold n tokens each; ``sizes`` may have any number of sources.
 
     With ``max_passes``: the flattest mix in which, when the source used least is read once,
     none is read more often than that. With ``min_entropy`` (a fraction of the greatest
-    possible): the mix nearest to the natural one that reaches it.
+    possible): the mix nearest to the natural one that reaches it. Sources without tokens
+    weigh nothing.
     """
-    total = sum(tokens)
-    if not total:
-        return [0.0 for _ in tokens]
-    shares = [t / total for t in tokens]
-
-    def flat_enough(exponent: float) -> bool:
-        weights = tempered(shares, exponent)
-        if min_entropy is not None:
-            return entropy(weights) >= min_entropy * math.log(max(2, sum(t > 0 for t in tokens)))
-        passes = [w / s for w, s in zip(weights, shares) if s > 0]
-        return max(passes) / min(passes) > (max_passes or 1)
-
-    low, high = 0.0, 1.0  # flat enough at low, or else as flat as can be
-    if flat_enough(high):
-        return tempered(shares, high)
-    for _ in range(50):
-        middle = (low + high) / 2
-        low, high = (middle, high) if flat_enough(middle) else (low, middle)
-    return tempered(shares, low if min_entropy is not None else high)
+    held = sizes.where("n > 0")
+    least, most, sources = held.agg(F.min("n"), F.max("n"), F.count("*")).first()
+    if not sources:
+        return sizes.withColumn("weight", F.lit(0.0))
+    share = F.col("n") / F.lit(float(most))
+
+    def entropy(exponent: float) -> float:
+        raised = F.pow(share, F.lit(exponent))
+        total, logs = held.agg(F.sum(raised), F.sum(raised * exponent * F.log(share))).first()
+        return math.log(total) - logs / total
+
+    if min_entropy is not None:
+        exponent, _ = boundary(lambda e: entropy(e) >= min_entropy * math.log(max(2, sources)))
+    else:
+        _, exponent = boundary(lambda e: (most / least) ** (1 - e) > (max_passes or 1))
+    raised = F.pow(share, F.lit(exponent))
+    total = held.agg(F.sum(raised)).first()[0]
+    return sizes.withColumn("weight", F.when(F.col("n") > 0, raised / total).otherwise(0.0))
 
 
 def mix_sources(df: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text", max_passes: float = 1.5,
@@ -71,37 +76,31 @@ def mix_sources(df: DataFrame, source: str = "source", key: str = "doc_id", text
     place = F.xxhash64(F.lit(seed), F.col(key), F.col(source))
     block = F.pmod(place, F.lit(BLOCKS)).cast("int")
     small = df.select(F.col(source).alias("s"), block.alias("block"), place.alias("place"), words.alias("words"))
-    blocks = small.groupBy("s", "block").agg(F.sum("words").alias("words"))
-    sizes = [(r.s, r.n) for r in blocks.groupBy("s").agg(F.sum("words").alias("n")).orderBy("s").limit(MAX_SOURCES + 1).collect()]
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
-    weights = mixing_weights([n for _, n in sizes], max_passes, min_entropy)
-    total = budget if budget is not None else max((n / w for (_, n), w in zip(sizes, weights) if w), default=0)
-    spark = df.sparkSession
-    passes = spark.createDataFrame([(s, w * total / n if n else 1.0, n) for (s, n), w in zip(sizes, weights)], "s string, passes double, n long").withColumn(
-        "s", F.col("s").cast(df.schema[source].dataType))
+    blocks = stored(small.groupBy("s", "block").agg(F.sum("words").alias("words")), "mixing_blocks")
+    weights = stored(mixing_weights(stored(blocks.groupBy("s").agg(F.sum("words").alias("n")), "source_sizes"), max_passes, min_entropy), "mixing_weights")
+    total = budget if budget is not None else weights.where("weight > 0").agg(F.max(F.col("n") / F.col("weight"))).first()[0] or 0
+    passes = weights.select(F.col("s").alias("ws"), "n", F.when(F.col("n") > 0, F.col("weight") * F.lit(float(total)) / F.col("n")).otherwise(1.0).alias("passes"))
     # Full passes take every document; the rest of a budget ends inside one block of the last pass.
     full = F.floor(F.col("passes") + 1e-9)
     in_turn = Window.partitionBy("s").orderBy(_turn(full, F.col("block"), seed), "block").rowsBetween(Window.unboundedPreceding, -1)
-    ends = blocks.join(F.broadcast(passes), blocks["s"].eqNullSafe(passes["s"])).drop(passes["s"]).select(
+    ends = stored(blocks.join(passes, F.col("s").eqNullSafe(F.col("ws"))).select(
         "s", "block", "words", full.alias("full"), F.round((F.col("passes") - full) * F.col("n")).alias("left"), F.coalesce(F.sum("words").over(in_turn), F.lit(0)).alias("before")
-    ).withColumn("room", F.col("left") - F.col("before"))
+    ).withColumn("room", F.col("left") - F.col("before")), "budget_ends")
     last = ends.where((F.col("room") > 0) & (F.col("room") < F.col("words"))).select(F.col("s").alias("ls"), F.col("block").alias("lb"), "room")
     inside = Window.partitionBy("s", "block").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
-    cut = small.join(F.broadcast(last), F.col("s").eqNullSafe(F.col("ls")) & (F.col("block") == F.col("lb"))).withColumn(
+    cut = small.join(last, F.col("s").eqNullSafe(F.col("ls")) & (F.col("block") == F.col("lb"))).withColumn(
         "sum", F.sum("words").over(inside)).where("sum <= room").groupBy("s", "block").agg(F.max("place").alias("cut"))
-    plan = ends.select(F.col("s").alias("_s"), F.col("block").alias("_block"), "full", "room", "words").join(
-        cut.withColumnsRenamed({"s": "cs", "block": "cb"}), F.col("_s").eqNullSafe(F.col("cs")) & (F.col("_block") == F.col("cb")), "left"
-    ).groupBy("_s").agg(
-        F.first("full").alias("_full"),
-        F.map_from_entries(F.collect_list(F.struct("_block", F.when(F.col("room") >= F.col("words"), F.lit(2**63 - 1)).when(F.col("room") > 0, F.col("cut"))))).alias("_cuts"),
-    )
-    extra = F.coalesce((place <= F.col("_cuts")[block]).cast("int"), F.lit(0))
-    times = F.when(words == 0, 1).otherwise(F.col("_full").cast("int") + extra)
-    out = df.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_s"))).withColumn("_times", times).where("_times > 0")
+    # A row for each block: Spark broadcasts them while they are few, and else a large source meets them in many tasks.
+    plan = stored(ends.join(cut.withColumnsRenamed({"s": "cs", "block": "cb"}), F.col("s").eqNullSafe(F.col("cs")) & (F.col("block") == F.col("cb")), "left").select(
+        F.col("s").alias("_s"), F.col("block").alias("_block"), F.col("full").cast("int").alias("_full"),
+        F.when(F.col("room") >= F.col("words"), F.lit(2**63 - 1)).when(F.col("room") > 0, F.col("cut")).alias("_cut"),
+    ), "mixing_plan")
+    extra = F.coalesce((place <= F.col("_cut")).cast("int"), F.lit(0))
+    times = F.when(words == 0, 1).otherwise(F.col("_full") + extra)
+    out = df.join(plan, F.col(source).eqNullSafe(F.col("_s")) & (block == F.col("_block"))).withColumn("_times", times).where("_times > 0")
     out = out.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
     order = F.struct(_turn(F.col("mix_pass"), block, seed).alias("block"), F.xxhash64("mix_pass", place).alias("document"))
-    return out.withColumn("mix_order", order).drop("_s", "_full", "_cuts", "_times")
+    return out.withColumn("mix_order", order).drop("_s", "_block", "_full", "_cut", "_times")
 
 
 def _turn(number: Column, block: Column, seed: int) -> Column:
