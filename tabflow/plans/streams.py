@@ -31,7 +31,7 @@ def ingest_feed(spark: SparkSession, tables_dir: str, inbox: str) -> DataFrame:
     """Parsed rows of all delivered files, with each file's time of arrival."""
     out = run_dir(spark, "ingest_feed")
     stream.ingest(_lines(spark, inbox), lambda: feed_files(spark, tables_dir), out, f"{out}/checkpoint")
-    return stream.read_batches(spark, f"{out}/parsed", stream.PARSED_SCHEMA)
+    return stream.parsed_rows(spark, out, feed_files(spark, tables_dir))
 
 
 def feed_projection(spark: SparkSession, tables_dir: str, inbox: str) -> DataFrame:
@@ -105,19 +105,19 @@ def feed_arrivals(spark: SparkSession, tables_dir: str, inbox: str) -> DataFrame
 
 
 def feed_row_sink(spark: SparkSession, tables_dir: str, inbox: str) -> DataFrame:
-    """Scored rows handed one by one to a writer of JSON lines."""
+    """Scored rows handed one by one to a function that makes JSON lines of them."""
     model = LinearSVCModel.load(saved_scoring_model(spark, tables_dir)["svm"])
     out = run_dir(spark, "feed_row_sink")
     scored = model.transform(stream.clean_features(_lines(spark, inbox))).select("file_name", "line_no", "G3", "prediction")
-    stream.foreach_row(scored, stream.JsonLinesRowWriter(f"{out}/rows"), f"{out}/checkpoint")
-    return spark.read.schema("file_name string, line_no int, G3 int, prediction double").json(f"{out}/rows/*/*.jsonl")
+    stream.each_row(scored, stream.json_line, f"{out}/rows", f"{out}/checkpoint")
+    return spark.read.schema("file_name string, line_no int, G3 int, prediction double").json(f"{out}/rows/*")
 
 
 def feed_console(spark: SparkSession, tables_dir: str, inbox: str) -> DataFrame:
-    """Print every projected row; returns the number of rows printed per micro-batch."""
+    """Print the first projected rows of each micro-batch; returns the number of all its rows."""
     out = run_dir(spark, "feed_console")
     stream.console(stream.projection(_lines(spark, inbox)), out, f"{out}/checkpoint")
-    return spark.read.schema("rows long, batch_id long").parquet(f"{out}/printed")
+    return spark.read.schema("rows long, batch_id long").parquet(f"{out}/seen")
 
 
 def delimited_feed(spark: SparkSession, tables_dir: str, inbox: str) -> DataFrame:

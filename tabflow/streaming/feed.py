@@ -14,8 +14,10 @@ job has a checkpoint folder, so a stopped or failed run resumes where it stopped
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +102,17 @@ PARSED_SCHEMA = "file_name string, line_no int, arrived_at timestamp, " + ", ".j
 QUARANTINE_SCHEMA = "file_name string, line_no int, n_fields int, line string"
 
 
+def parsed_rows(spark: SparkSession, out_dir: str, files: DataFrame) -> DataFrame:
+    """The rows that ``ingest`` has written to ``out_dir`` so far.
+
+    Rows of files that were registered only after they were read get their arrival time here.
+    """
+    rows = read_batches(spark, f"{out_dir}/parsed", PARSED_SCHEMA)
+    known = files.select(F.col("file_name").alias("_file"), F.col("arrived_at").alias("_arrived"))
+    return rows.join(known, F.col("file_name") == F.col("_file"), "left").withColumn(
+        "arrived_at", F.coalesce("arrived_at", "_arrived")).drop("_file", "_arrived")
+
+
 def projection(lines: DataFrame, fields: Sequence[str] = ("school", "sex")) -> DataFrame:
     """Data rows with ``fields`` encoded by the codebook, kept as text codes."""
     rows = feed.data_rows(feed.classify_lines(lines))
@@ -224,58 +237,46 @@ def arrivals_hourly(counts: DataFrame, files: DataFrame, late_hours: int = 24) -
 
 
 def console(df: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, bounded: bool = True,
-            mode: str = "append") -> StreamingQuery:
-    """Print every row of each micro-batch, for watching a stream.
+            mode: str = "append", rows: int = 20) -> StreamingQuery:
+    """Print the first ``rows`` rows of each micro-batch, for watching a stream.
 
-    Rows come to the driver a partition at a time. What was printed is noted per batch in
-    ``out_dir/printed``. ``mode`` is the output mode: 'append' for row streams, 'update' or
-    'complete' for aggregates.
+    The number of all rows of each batch is counted by Spark and kept in ``out_dir/seen``.
+    ``mode`` is the output mode: 'append' for row streams, 'update' or 'complete' for aggregates.
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        print(f"Batch {batch_id}: {', '.join(batch.columns)}")
-        rows = 0
-        for row in batch.toLocalIterator():
-            print(*row, sep=" | ")
-            rows += 1
-        _write_batch(batch.sparkSession.createDataFrame([(rows,)], "rows long"), f"{out_dir}/printed/batch_id={batch_id}")
+        cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            print(f"Batch {batch_id}")
+            cached.show(rows, truncate=False)
+            _write_batch(cached.agg(F.count("*").alias("rows")), f"{out_dir}/seen/batch_id={batch_id}")
+        finally:
+            cached.unpersist()
 
     writer = df.writeStream.outputMode(mode).foreachBatch(show).option("checkpointLocation", checkpoint)
     return run(writer, trigger, bounded)
 
 
-def foreach_row(df: DataFrame, handler, checkpoint: str, trigger: dict | None = None,
-                bounded: bool = True) -> StreamingQuery:
-    """Hand every row to ``handler``: a function of one row, or an object with
-    ``open(partition_id, epoch_id)``, ``process(row)`` and ``close(error)``."""
-    writer = df.writeStream.foreach(handler).option("checkpointLocation", checkpoint)
-    return run(writer, trigger, bounded)
+def json_line(row: dict) -> str:
+    return json.dumps(row, default=str)
 
 
-class JsonLinesRowWriter:
-    """A row handler that appends rows as JSON lines, one file per (epoch, partition).
+def each_row(df: DataFrame, handler: Callable[[dict], str | None], out_dir: str, checkpoint: str,
+             trigger: dict | None = None, bounded: bool = True) -> StreamingQuery:
+    """Hand every row, as a dict, to ``handler``, one at a time, where the row is.
 
-    A retried partition of an epoch rewrites its own file, so output is not duplicated.
-    The folder must be mounted on every executor.
+    What it returns becomes a line of text in ``out_dir``, on any file system that Spark
+    writes to; None leaves no line. A batch that runs again after a failure replaces its own
+    lines, but calls ``handler`` again, so other effects of it should bear repeating.
     """
 
-    def __init__(self, out_dir: str):
-        self.out_dir = out_dir.removeprefix("file://").removeprefix("file:")
-        if not self.out_dir.startswith("/"):
-            raise ValueError(f"not a mounted folder: {out_dir}")
-
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        import os
-
-        folder = os.path.join(self.out_dir, f"epoch={epoch_id}")
-        os.makedirs(folder, exist_ok=True)
-        self._file = open(os.path.join(folder, f"part-{partition_id:05d}.jsonl"), "w", encoding="utf-8")
-        return True
+    def handled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [line for line in map(handler, batch.to_pylist()) if line is not None]
+            yield pa.record_batch([pa.array(lines, pa.string())], names=["value"])
 
-    def process(self, row) -> None:
-        import json
-
-        self._file.write(json.dumps(row.asDict(), default=str) + "\n")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.mapInArrow(handled, "value string").write.mode("overwrite").text(f"{out_dir}/batch_id={batch_id}")
 
-    def close(self, error) -> None:
-        self._file.close()
+    writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return run(writer, trigger, bounded)

@@ -125,6 +125,16 @@ def test_stream_equals_batch_and_restart_is_exact(spark, inbox):
     assert [(r.file_name, r.line_no) for r in bad] == [("D001/2025/feed_c.csv", 4)]
 
 
+def test_rows_of_files_registered_later_get_their_arrival_time(spark, inbox):
+    root, box = inbox
+    out, files = os.path.join(root, "out"), _files(spark)
+    stream.ingest(read_inbox_stream(spark, box, 1), files.where("district = 'D002'"), out, f"{out}/ck")
+    arrived = lambda known: {(r.file_name, r.arrived_at is not None) for r in stream.parsed_rows(spark, out, known).collect()}
+    early = {("D001/2025/feed_a.csv", False), ("D002/2025/feed_b.csv", True), ("D001/2025/feed_c.csv", False)}
+    assert arrived(files.limit(0)) == early
+    assert arrived(files) == {(name, True) for name, _ in early}
+
+
 def test_clean_features_stream_equals_batch(spark, inbox):
     root, box = inbox
     path, ck = os.path.join(root, "features"), os.path.join(root, "ck2")
@@ -152,22 +162,26 @@ def test_counts_take_the_facts_of_files_registered_later(spark, inbox):
     assert [tuple(r)[1:] for r in stream.arrivals_hourly(counts, late).collect()] == [(4, 13, 4)]
 
 
-def test_console_prints_every_row_of_every_batch(spark, inbox, capsys):
+def test_console_shows_the_first_rows_and_counts_all(spark, inbox, capsys):
     root, box = inbox
     _write(box, "D005/2025/feed_f.csv", [_row(i) for i in range(40)], 1_700_000_500)
-    stream.console(stream.projection(read_inbox_stream(spark, box, 1)), root, os.path.join(root, "ck5"))
-    printed = spark.read.parquet(f"{root}/printed")
-    assert printed.count() == 4 and printed.agg(F.sum("rows")).first()[0] == 52
-    assert capsys.readouterr().out.count("feed_f.csv") == 40
+    for rows, shown in ((20, 20), (100, 40)):
+        out = os.path.join(root, f"console-{rows}")
+        stream.console(stream.projection(read_inbox_stream(spark, box, 1)), out, f"{out}/ck", rows=rows)
+        seen = spark.read.parquet(f"{out}/seen")
+        assert seen.count() == 4 and seen.agg(F.sum("rows")).first()[0] == 52
+        assert capsys.readouterr().out.count("feed_f.csv") == shown
 
 
 def test_row_sink_hands_over_every_row(spark, inbox):
     root, box = inbox
     out, ck = os.path.join(root, "rows"), os.path.join(root, "ck4")
     rows = stream.projection(read_inbox_stream(spark, box, 1))
-    stream.foreach_row(rows, stream.JsonLinesRowWriter(out), ck)
-    got = spark.read.schema("file_name string, line_no int, school string, sex string").json(f"{out}/*/*.jsonl")
+    stream.each_row(rows, stream.json_line, f"file://{out}", ck)
+    got = spark.read.schema("file_name string, line_no int, school string, sex string").json(f"{out}/*")
     assert got.count() == 12
+    stream.each_row(rows, lambda row: row["file_name"] if row["line_no"] == 2 else None, f"{out}-some", f"{ck}-some")
+    assert spark.read.text(f"{out}-some/*").count() == 3
     assert got.where((F.col("school") != "0") | (F.col("sex") != "0")).count() == 0
 
 
