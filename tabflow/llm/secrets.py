@@ -75,7 +75,8 @@ def vocabulary(documents: DataFrame, text: str = "text", size: int = 20_000) ->
 
 def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
     """Add the forest's inputs to candidates; ``words`` is a bounded vocabulary."""
-    value, length = F.col("value"), F.length("value")
+    # Labelled findings may be empty.
+    value, length = F.col("value"), F.greatest(F.length("value"), F.lit(1))
     parts = F.regexp_extract_all("value", F.lit(r"([A-Z]?[a-z]{2,}|[A-Z]{3,})"), 1)
     pieces = found.select("value").distinct().select("value", F.explode(parts).alias("part"))
     known = pieces.join(F.broadcast(words), F.lower("part") == F.col("word")).groupBy(F.col("value").alias("_value")).agg(F.sum(F.length("part")).alias("known"))
