@@ -98,8 +98,11 @@ def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def fit(findings: DataFrame, words: DataFrame, trees: int = 40, depth: int = 8, seed: int = 17) -> PipelineModel | None:
-    """A forest from labelled findings: path, value, context and a 0/1 label (1: a secret); None if there are none."""
-    known = stored(findings.where("label is not null").select("path", "value", "context", F.col("label").cast("double").alias("label")), "findings")
+    """A forest from labelled findings: path, value, context and a 0/1 label (1: a secret); None if there are none.
+
+    Findings without a value or a label are left out.
+    """
+    known = stored(findings.where("label is not null and value is not null").select("path", "value", F.coalesce("context", F.lit("")).alias("context"), F.col("label").cast("double").alias("label")), "findings")
     if known.isEmpty():
         return None
     rows = stored(with_features(known, words), "examples")
