@@ -127,6 +127,18 @@ def test_grid_has_every_candidate_once(spark, tables_small):
         assert len(sizes) == 1  # one shared split per feature set
 
 
+def test_one_fit_serves_candidates_that_it_cannot_tell_apart(spark, tables_small, monkeypatch):
+    h = L.holdout(spark.read.parquet(f"{tables_small}/student_records.parquet"), "base")
+    candidates = [{"maxIter": 2, "threshold": 0.5}, {"maxIter": 50, "threshold": 0.4}, {"maxIter": 150, "threshold": 0.55}]
+    passed = lambda fitted: fitted.transform(h.test).agg(F.sum("prediction")).first()[0]
+    alone = [passed(h.fit("logistic", p)) for p in candidates]
+    fitted, fit = [], h.fit
+    monkeypatch.setattr(h, "fit", lambda model, p: fitted.append(p["maxIter"]) or fit(model, p))
+    assert [passed(m) for m in h.fit_all("logistic", candidates)] == alone and len(set(alone)) == 3
+    assert fitted == [150, 2]
+    h.release()
+
+
 def test_forest_reruns_agree(spark, tables_small):
     h = L.holdout(spark.read.parquet(f"{tables_small}/student_records.parquet"), "base")
     params = S.STUDY_CHOICES["base"]["forest"]
