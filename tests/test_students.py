@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from datetime import datetime
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabflow import students as S
 from tabflow.operators import versions
-from tabflow.operators.neighbours import nearest_neighbours
+from tabflow.operators.neighbours import nearest_neighbours, train_centres
 from tabflow.operators.profile import association_tests, chi_square_tail
 from tabflow.plans import students as P
 from tests.oracle import assert_same
@@ -98,6 +99,17 @@ def test_equal_rows_and_small_groups_get_all_their_links(spark):
     assert nearest_neighbours(df.limit(0), "g", "id", ["x", "y"]).count() == 0
 
 
+def test_centres_are_learned_in_little_memory():
+    # Made-up points, with so many centres that all distances of 2,000 points would take 64 MB.
+    points = np.random.default_rng(5).random((8_000, 2))
+    tracemalloc.start()
+    try:
+        assert len(train_centres(points, 4_000, rounds=1)) == 4_000
+        assert tracemalloc.get_traced_memory()[1] < 50e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_factor_tests(spark, tables_odd):
     rows = [("a", 1)] * 3 + [("a", 0)] + [("b", 1)] + [("b", 0)] * 3 + [("a", None), (None, 1)]
     df = spark.createDataFrame([(v, "same", None, y) for v, y in rows], "f string, g string, h string, y int")
