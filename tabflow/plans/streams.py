@@ -19,12 +19,13 @@ from tabflow.sources.feed_inbox import read_inbox_stream
 from tabflow.sources.tables import feed_files
 from tabflow.streaming import feed as stream
 
-FILES_PER_TRIGGER = 48
+#: A micro-batch has fixed costs, so it takes files by their size, however many they are.
+BYTES_PER_TRIGGER = 256 << 20
 METRICS = ("accuracy", "precision_0", "recall_0", "f1", "auc_hard")
 
 
 def _lines(spark: SparkSession, inbox: str) -> DataFrame:
-    return read_inbox_stream(spark, inbox, FILES_PER_TRIGGER)
+    return read_inbox_stream(spark, inbox, max_bytes_per_trigger=BYTES_PER_TRIGGER)
 
 
 def ingest_feed(spark: SparkSession, tables_dir: str, inbox: str) -> DataFrame:
@@ -123,6 +124,6 @@ def feed_console(spark: SparkSession, tables_dir: str, inbox: str) -> DataFrame:
 def delimited_feed(spark: SparkSession, tables_dir: str, inbox: str) -> DataFrame:
     """Delivered files read by the delimited-text reader: rows of 33 text fields."""
     out = run_dir(spark, "delimited_feed")
-    rows = read_delimited_stream(spark, inbox, S.RECORD_FIELDS)
+    rows = read_delimited_stream(spark, inbox, S.RECORD_FIELDS, max_bytes_per_trigger=BYTES_PER_TRIGGER)
     stream.to_table(rows, f"{out}/table", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/table")

@@ -7,7 +7,7 @@ large files between tasks. A trailing newline ends the last line and does not st
 carriage returns stay on the lines, as on disk.
 
 Files are taken in order of modification time, which the delivery process sets to the
-arrival time, ``maxFilesPerTrigger`` at a time.
+arrival time, so many files or so many bytes at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from tabflow.session import written
 
 
+def trigger_limit(files: int, size: int | None) -> tuple[str, int]:
+    """The file source's option that limits a micro-batch: by ``size`` if there is one, else by number of files."""
+    return ("maxBytesPerTrigger", size) if size else ("maxFilesPerTrigger", files)
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     """The folder as the (decoded) qualified path that its files' paths start with."""
     jvm = spark.sparkContext._jvm
@@ -44,13 +49,17 @@ def file_lines(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def read_inbox_stream(spark: SparkSession, inbox_dir: str, max_files_per_trigger: int = 32) -> DataFrame:
-    """Stream of feed lines from files arriving below ``inbox_dir`` (any depth)."""
+def read_inbox_stream(spark: SparkSession, inbox_dir: str, max_files_per_trigger: int = 32, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream of feed lines from files arriving below ``inbox_dir`` (any depth).
+
+    ``max_bytes_per_trigger``, if given, limits a micro-batch in place of the
+    number of files: many small files then take few micro-batches.
+    """
     raw = (
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*trigger_limit(max_files_per_trigger, max_bytes_per_trigger))
         .option("maxFileAge", "36500d")
         .load(inbox_dir)
         .select(F.col("_metadata.file_path").alias("_path"), "value")

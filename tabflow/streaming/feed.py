@@ -51,17 +51,8 @@ def _write_batch(df: DataFrame, path: str) -> None:
 
 
 def with_file_facts(batch: DataFrame, files: DataFrame, facts: Sequence[str] = ("arrived_at",)) -> DataFrame:
-    """Attach facts of each line's file to one micro-batch.
-
-    The file table grows with the feed, but a micro-batch holds at most
-    ``maxFilesPerTrigger`` files. Their names are brought to the driver (a list bounded by
-    the trigger size) and pushed into the scan of the file table as an ``IN`` filter, so
-    Parquet statistics and dictionaries can skip unrelated row groups; the few matching
-    rows, one per file of the batch, are broadcast to the lines.
-    """
-    names = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
-    facts_of_batch = files.where(F.col("file_name").isin(names)).select("file_name", *facts)
-    return batch.join(F.broadcast(facts_of_batch), "file_name", "left")
+    """Attach facts of each line's file to one micro-batch, which may hold any number of files."""
+    return batch.join(files.select("file_name", *facts), "file_name", "left")
 
 
 def current(files: DataFrame | Callable[[], DataFrame]) -> DataFrame:

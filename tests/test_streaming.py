@@ -204,3 +204,12 @@ def test_file_facts_attach_per_batch(spark):
     assert got[("a.csv", 1)] is not None and got[("a.csv", 2)] == got[("a.csv", 1)]
     assert got[("zz.csv", 1)] is None
     assert len(got) == 3
+
+
+def test_small_files_share_micro_batches(spark, inbox):
+    root, box = inbox
+    for i in range(60):
+        _write(box, f"D004/2025/feed_{i}.csv", [_row(i)], 1_700_001_000 + i)
+    query = stream.to_table(read_inbox_stream(spark, box, max_bytes_per_trigger=1 << 20), f"{root}/t", f"{root}/ck")
+    assert spark.read.parquet(f"{root}/t").count() == 6 + 5 + 4 + 60
+    assert len([p for p in query.recentProgress if p.numInputRows]) == 1
