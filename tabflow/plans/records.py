@@ -356,7 +356,11 @@ RECORD_SCHEMA = (
 )
 
 
-def write_clean_records(records: DataFrame, out_dir: str) -> str:
+#: A file of the clean table holds no more rows, since a fit makes many times a file's size of them in memory.
+ROWS_PER_FILE = 100_000
+
+
+def write_clean_records(records: DataFrame, out_dir: str, rows_per_file: int = ROWS_PER_FILE) -> str:
     """Write the clean table and its quarantine below ``out_dir``; returns their path.
 
     The latest version of each student-year is typed and its marks labelled. Rows with a
@@ -365,6 +369,8 @@ def write_clean_records(records: DataFrame, out_dir: str) -> str:
     ``status`` ('clean' or the quarantine reason) and then by school year, so
     ``status=clean`` is the clean table (partitioned by school year) and the other
     statuses are the quarantine. The write replaces the previous run's output.
+    Spark counts at least 4 MB for a file when it deals files out to tasks, so short files
+    also bound the rows that a task gets, however well they are compressed.
     """
     latest = versions.latest_version(records)
     t = clean.label_marks(clean.typed(latest))
@@ -377,7 +383,8 @@ def write_clean_records(records: DataFrame, out_dir: str) -> str:
                    *S.RECORD_FIELDS, status.alias("status"))
     path = f"{out_dir}/records"
     # Each task then writes to few of the partitions.
-    out.repartitionByRange("status", "school_year", "student_id").write.mode("overwrite").partitionBy("status", "school_year").parquet(path)
+    out.repartitionByRange("status", "school_year", "student_id").write.mode("overwrite").option("maxRecordsPerFile", rows_per_file) \
+        .partitionBy("status", "school_year").parquet(path)
     return path
 
 

@@ -112,3 +112,14 @@ def test_clean_table_and_quarantine_partition_the_latest_rows(spark, tables_odd)
     # Rewriting replaces the previous output instead of adding to it.
     R.write_clean_records(records, out)
     assert R.read_clean_records(spark, all_path).count() == n_clean
+
+
+def test_files_of_the_clean_table_are_short(spark, tables_small):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    records = spark.read.parquet(f"{tables_small}/student_records.parquet")
+    path = R.write_clean_records(records, tempfile.mkdtemp(prefix="run-", dir="/tmp"), rows_per_file=5)
+    files = spark.read.parquet(path).groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] == 5
