@@ -19,8 +19,12 @@ VERSION_ORDER = ("received_at", "source_file", "line_no")
 
 
 def dedupe_exact(df: DataFrame) -> DataFrame:
-    """Distinct rows over every column (nulls equal, text compared exactly)."""
-    return df.distinct()
+    """Distinct rows over every column (nulls equal, text compared exactly).
+
+    Nearly all rows differ, so they are dealt out first: to look for repeats before the
+    shuffle would hold whole input splits in memory, or spill them, and remove next to nothing.
+    """
+    return df.repartition(*[F.col(f"`{c}`") for c in df.columns]).distinct()
 
 
 def latest_version(

@@ -146,3 +146,12 @@ def test_correlations_of_an_empty_table_are_null(spark):
     df = spark.createDataFrame([], "a int, b int")
     for table in (profile.correlation_matrix(df, ["a", "b"]), profile.pearson_of_few(df, [("a", "b")])):
         assert table.count() > 0 and table.where("r is not null").count() == 0
+
+
+def test_repeats_are_looked_for_once_rows_are_dealt_out(spark):
+    df = spark.createDataFrame([("a", None), ("a", None), ("A", 1), ("a ", None)], "name string, mark int")
+    distinct = versions.dedupe_exact(df)
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    # The plan lists later steps first: nothing is aggregated below the shuffle.
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+    assert sorted(distinct.collect(), key=str) == sorted(df.distinct().collect(), key=str)
