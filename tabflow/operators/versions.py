@@ -35,9 +35,14 @@ def latest_version(
     ``max`` over a struct that leads with the order columns picks the whole winning row.
     Nearly all keys are unique, so rows are dealt out by key first: one shuffle and one sort.
     """
+    return _greatest(df.repartition(*key), key, order)
+
+
+def _greatest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row greatest in ``order`` of each key; rows that are dealt out by key columns stay where they are."""
     rest = [c for c in df.columns if c not in key and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_v")
-    out = df.repartition(*key).groupBy(*key).agg(best)
+    out = df.groupBy(*key).agg(best)
     return out.select(*[F.col(f"_v.{c}").alias(c) if c not in key else F.col(c) for c in df.columns])
 
 
@@ -124,6 +129,15 @@ def read_keyed(spark, table_dir: str, schema, key: Sequence[str] = RECORD_KEY) -
     return latest_version(stored, key)
 
 
+def latest_in_month(tagged: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
+    """The newest version of each key in each ``batch``.
+
+    Rows are dealt out once, by ranges of month and key. That brings the versions of a key
+    together and leaves each month in few tasks, so that it is written to few files.
+    """
+    return _greatest(tagged.repartitionByRange("batch", *key), [*key, "batch"], VERSION_ORDER)
+
+
 def upsert_by_month(spark, records: DataFrame, table_dir: str, ts: str = "received_at",
                     key: Sequence[str] = RECORD_KEY) -> DataFrame:
     """Merge ``records`` into a keyed table, one batch for each UTC month of ``ts``; returns the table.
@@ -141,9 +155,7 @@ def upsert_by_month(spark, records: DataFrame, table_dir: str, ts: str = "receiv
     done = applied_batches(spark, table_dir)
     due = sorted(b for b, mark in found.items() if done.get(b) != mark)
     if due or not found:
-        rows = latest_version(tagged.where(F.col("batch").isin(due)), [*key, "batch"])
-        # Rows of a month meet in few tasks, so a month has few files.
-        rows.repartitionByRange("batch", *key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        latest_in_month(tagged.where(F.col("batch").isin(due)), key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("batch").parquet(f"{table_dir}/months")
         for batch in due:
             fs, p = _fs(spark, f"{table_dir}/_applied/{batch}_{found[batch]}")

@@ -155,3 +155,12 @@ def test_repeats_are_looked_for_once_rows_are_dealt_out(spark):
     # The plan lists later steps first: nothing is aggregated below the shuffle.
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
     assert sorted(distinct.collect(), key=str) == sorted(df.distinct().collect(), key=str)
+
+
+def test_newest_versions_of_a_month_take_one_shuffle(spark):
+    rows = [("s1", 2020, "2020-01", 1, "f", 1), ("s1", 2020, "2020-01", 2, "f", 2), ("s1", 2020, "2020-02", 3, "g", 1),
+            (None, 2020, "2020-01", 1, "f", 3), (None, 2020, "2020-01", 1, "f", 4)]
+    df = spark.createDataFrame(rows, "student_id string, school_year int, batch string, received_at int, source_file string, line_no int")
+    newest = versions.latest_in_month(df)
+    assert newest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.student_id or "", r.batch, r.line_no) for r in newest.collect()) == [("", "2020-01", 4), ("s1", "2020-01", 2), ("s1", "2020-02", 1)]
