@@ -28,21 +28,26 @@ from tabflow.functions import confusion_sums, encode, pass_label, to_int
 from tabflow.ml.models import assemble
 from tabflow.operators import clean, evaluation, feed
 from tabflow.operators.ordering import running_totals
-from tabflow.session import path_exists
+from tabflow.session import path_exists, settings
 
 
 def run(writer: DataStreamWriter, trigger: dict | None = None, bounded: bool = True) -> StreamingQuery:
     """Start ``writer``. Bounded runs use ``availableNow`` unless a trigger is given, in
-    which case the query runs on that trigger until all available input is processed."""
-    if trigger is None:
-        query = writer.trigger(availableNow=True).start() if bounded else writer.start()
-        if bounded:
+    which case the query runs on that trigger until all available input is processed.
+
+    Before each micro-batch Spark looks its files up, by default with a task for every file. A
+    bounded run may find very many files at once, so a few tasks for each core share them.
+    """
+    if not bounded:
+        return (writer.trigger(**trigger) if trigger else writer).start()
+    spark = SparkSession.active()
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 4 * spark.sparkContext.defaultParallelism}):
+        query = writer.trigger(**(trigger or {"availableNow": True})).start()
+        if trigger:
+            query.processAllAvailable()
+            query.stop()
+        else:
             query.awaitTermination()
-        return query
-    query = writer.trigger(**trigger).start()
-    if bounded:
-        query.processAllAvailable()
-        query.stop()
     return query
 
 

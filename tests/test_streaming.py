@@ -213,3 +213,17 @@ def test_small_files_share_micro_batches(spark, inbox):
     query = stream.to_table(read_inbox_stream(spark, box, max_bytes_per_trigger=1 << 20), f"{root}/t", f"{root}/ck")
     assert spark.read.parquet(f"{root}/t").count() == 6 + 5 + 4 + 60
     assert len([p for p in query.recentProgress if p.numInputRows]) == 1
+
+
+def test_files_of_a_batch_are_looked_up_by_few_tasks(spark, tmp_path):
+    key, files = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 40 * spark.sparkContext.defaultParallelism
+    before = spark.conf.get(key)
+    for i in range(files):
+        _write(str(tmp_path), f"inbox/D{i}/feed.csv", [_row(i)], 1_700_000_000 + i)
+    lines = read_inbox_stream(spark, str(tmp_path / "inbox"), max_bytes_per_trigger=1 << 30)
+    query = stream.to_table(stream.projection(lines), str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) < files // 2
+    assert spark.read.parquet(str(tmp_path / "table")).count() == files
+    assert spark.conf.get(key) == before
