@@ -222,3 +222,12 @@ def test_saved_model_is_trained_again_when_the_records_change(spark, tables_smal
     assert L.saved_scoring_model(spark, str(tmp_path)) is before
     records.where("school_year > 2018").write.mode("overwrite").parquet(str(tmp_path / "student_records.parquet"))
     assert L.saved_scoring_model(spark, str(tmp_path)) is not before
+
+
+def test_a_fit_reads_few_files_in_a_task(spark, tmp_path):
+    # So many short files that Spark would deal out dozens of them to each task.
+    spark.range(0, 120, 1, 120).write.parquet(str(tmp_path / "examples"))
+    stored = lambda: spark.read.parquet(str(tmp_path / "examples"))
+    tasks = type("Tasks", (), {"fit": lambda self, examples: examples.rdd.getNumPartitions()})()
+    assert M.fit_stored(tasks, stored()) >= 120 / 4
+    assert tasks.fit(stored()) < 120 / 4
