@@ -382,8 +382,9 @@ def write_clean_records(records: DataFrame, out_dir: str, rows_per_file: int = R
     out = t.select("student_id", "school_year", "district", "received_at", "source_file", "line_no",
                    *S.RECORD_FIELDS, status.alias("status"))
     path = f"{out_dir}/records"
-    # Each task then writes to few of the partitions.
-    out.repartitionByRange("status", "school_year", "student_id").write.mode("overwrite").option("maxRecordsPerFile", rows_per_file) \
+    # Each task then writes to few of the partitions, and large ones are written by several tasks.
+    # Ranges would need a sample first, and find the latest versions twice.
+    out.hint("rebalance", "status", "school_year").write.mode("overwrite").option("maxRecordsPerFile", rows_per_file) \
         .partitionBy("status", "school_year").parquet(path)
     return path
 

@@ -123,3 +123,19 @@ def test_files_of_the_clean_table_are_short(spark, tables_small):
     path = R.write_clean_records(records, tempfile.mkdtemp(prefix="run-", dir="/tmp"), rows_per_file=5)
     files = spark.read.parquet(path).groupBy(F.input_file_name()).count()
     assert files.agg(F.max("count")).first()[0] == 5
+
+
+def test_latest_versions_are_found_once_for_the_clean_table(spark, tmp_path, monkeypatch):
+    found, latest = spark.sparkContext.accumulator(0), R.versions.latest_version
+
+    def counted(batches):
+        for batch in batches:
+            found.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(R.versions, "latest_version", lambda records: latest(records).mapInArrow(counted, records.schema))
+    fields = [f"'1' AS `{f}`" for f in R.S.RECORD_FIELDS]
+    records = spark.range(50).selectExpr("concat('S', id) AS student_id", "2020 + int(id % 3) AS school_year", "'D1' AS district", "'a.csv' AS source_file",
+                                         "int(id) AS line_no", "timestamp'2024-01-01' AS received_at", *fields)
+    R.write_clean_records(records, str(tmp_path))
+    assert found.value == 50
