@@ -27,6 +27,28 @@ def strip_bom(text: Column) -> Column:
     return F.regexp_replace(text, F.lit("^" + BOM), F.lit(""))
 
 
+def _all_fields(text: Column, sep: str, length: str) -> Column:
+    """Whether quotes stand only around whole fields that hold no separator, as in most lines.
+
+    ``length`` is the quantifier of what a field holds: '*' for anything, '+' for no empty field.
+    """
+    esc = re.escape(sep)
+    field = f'(?:"[^"{esc}]{length}+"|[^"{esc}]{length}+)'
+    return text.rlike(f"^{field}(?:{esc}{field})*+\\z")
+
+
+def line_fields(text: Column, sep: str = ";") -> Column:
+    """The unquoted fields of a line, as ``unquote_fields(split_fields(text))`` gives them.
+
+    Where all quotes are wrapping ones they are dropped from the whole line at once, and
+    where no field is empty either, the fields need no look each.
+    """
+    plain = F.split(F.replace(text, F.lit('"'), F.lit("")), F.lit(re.escape(sep)), -1)
+    return F.when(_all_fields(text, sep, "+"), plain).when(
+        _all_fields(text, sep, "*"), F.transform(plain, lambda f: F.nullif(f, F.lit("")))
+    ).otherwise(unquote_fields(split_fields(text, sep)))
+
+
 def split_fields(text: Column, sep: str = ";") -> Column:
     """Split on ``sep`` outside double quotes; returns the raw (still quoted) fields.
 
@@ -34,16 +56,13 @@ def split_fields(text: Column, sep: str = ";") -> Column:
     then already right. In other lines the separators outside quotes are first replaced by
     a mark. The time taken grows with the line's length only, whatever it holds.
     """
-    esc = re.escape(sep)
-    field = f'(?:"[^"{esc}]*+"|[^"{esc}]*+)'
-    simple = text.rlike(f"^{field}(?:{esc}{field})*+\\z")
-    plain = F.split(text, F.lit(esc), -1)
+    plain = F.split(text, F.lit(re.escape(sep)), -1)
     # A mark that the line holds already is told apart by the letter after it.
     parts = F.split(F.replace(text, F.lit(MARK), F.lit(f"{MARK}t")), F.lit('"'), -1)
     marked = F.transform(parts, lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(sep), F.lit(f"{MARK}s"))).otherwise(part))
     fields = F.split(F.array_join(marked, '"'), F.lit(f"{MARK}s"), -1)
     quoted = F.transform(fields, lambda f: F.replace(f, F.lit(f"{MARK}t"), F.lit(MARK)))
-    return F.when(simple, plain).otherwise(quoted)
+    return F.when(_all_fields(text, sep, "*"), plain).otherwise(quoted)
 
 
 def unquote_fields(fields: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabflow import students as S
 from tabflow.functions import is_header, split_fields, strip_cr, unquote_fields
-from tabflow.functions.feedline import strip_bom
+from tabflow.functions.feedline import line_fields, strip_bom
 
 DATA, HEADER, BLANK, BAD = "data", "header", "blank", "bad"
 
@@ -30,22 +30,21 @@ def classify_lines(lines: DataFrame, names: Sequence[str] = S.RECORD_FIELDS) ->
     """
     text = strip_cr(F.col("line"))
     out = lines.withColumns({"text": text, "crlf": F.col("line").endswith("\r")})
-    # The split is computed once, as the output of a one-row generator: a later filter on
-    # the line kind cannot be pushed below it, so the split is never inlined into that
-    # filter (and repeated) by predicate pushdown.
-    out = out.select("*", F.inline(F.array(F.struct(split_fields(F.col("text")).alias("_raw")))))
-    out = out.withColumns({
-        "fields": unquote_fields(F.col("_raw")),
-        "n_fields": F.size("_raw"),
-        "_head": is_header(F.col("_raw"), names),
-    }).drop("_raw")
+    # The fields are computed once, as the output of a one-row generator: later filters on
+    # the line kind or on values cannot be pushed below it, so the parsing is never inlined
+    # into them (and repeated for each field they name) by predicate pushdown.
+    out = out.select("*", F.inline(F.array(F.struct(line_fields(F.col("text")).alias("fields")))))
+    out = out.withColumn("n_fields", F.size("fields"))
+    # Cheap guard first: few lines are split again to be compared with the names.
+    guard = (F.col("n_fields") == len(names)) & F.get("fields", F.lit(0)).contains(names[0])
+    head = F.coalesce(F.when(guard, is_header(split_fields(F.col("text")), names)), F.lit(False))
     kind = (
         F.when(F.col("text") == "", F.lit(BLANK))
-        .when(F.col("_head"), F.lit(HEADER))
+        .when(head, F.lit(HEADER))
         .when(F.col("n_fields") == len(names), F.lit(DATA))
         .otherwise(F.lit(BAD))
     )
-    return out.withColumn("kind", kind).drop("_head")
+    return out.withColumn("kind", kind)
 
 
 def data_rows(classified: DataFrame, names: Sequence[str] = S.RECORD_FIELDS,

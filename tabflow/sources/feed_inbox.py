@@ -42,9 +42,10 @@ def _file_name(root: str) -> Column:
 
 def file_lines(files: DataFrame, root: str) -> DataFrame:
     """(file_name, line_no, line) from (file path, whole text) rows; names relative to ``root``."""
-    parts = F.split(F.col("value"), "\n", -1)
-    parts = F.when(F.col("value").endswith("\n"), F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
-    return files.select(_file_name(root).alias("file_name"), F.posexplode(parts).alias("pos", "line")).select(
+    # Named and split before the lines are dealt out, so once for a file and not for each line.
+    split = files.select(_file_name(root).alias("file_name"), F.split("value", "\n", -1).alias("parts"), F.col("value").endswith("\n").alias("ended"))
+    parts = F.when(F.col("ended"), F.slice("parts", F.lit(1), F.size("parts") - 1)).otherwise(F.col("parts"))
+    return split.select("file_name", F.posexplode(parts).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
 

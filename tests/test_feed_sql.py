@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabflow import students as S
 from tabflow.operators import feed
@@ -60,3 +61,30 @@ def test_split_with_other_separators(spark):
     df = spark.createDataFrame(rows, "t string")
     got = [r[0] for r in df.select(unquote_fields(split_fields(F.col("t"), "|"))).collect()]
     assert got == [["a", "b|c", "d"], ["x", "y", None], ["p;q", "r"]]
+
+
+def test_unquoted_fields_of_odd_lines(spark):
+    from tabflow.functions import split_fields, unquote_fields
+    from tabflow.functions.feedline import BOM, line_fields
+
+    # Made-up lines: quoted separators, lone quotes, byte-order marks, empty fields and the inner mark.
+    lines = ['"a";b;"c"', "", '"', '""', ";", '"";""', "a;;b", 'a;"b;c";d', '"a"b;"c"', ' "a";b', f'"{BOM}a";b', f'{BOM}"a";b',
+             'a\x01;b;"\x01s;"', 'x"y;z"w', '"a;b', '"""";a', None]
+    df = spark.createDataFrame([(t,) for t in lines], "t string").select(
+        "t", line_fields(F.col("t")).alias("got"), unquote_fields(split_fields(F.col("t"))).alias("expected"))
+    rows = df.collect()
+    assert [r.got for r in rows] == [r.expected for r in rows]
+    assert rows[0].got == ["a", "b", "c"] and rows[6].got == ["a", None, "b"] and rows[7].got == ["a", "b;c", "d"]
+
+
+def test_a_line_is_parsed_once_however_many_fields_are_used(spark):
+    from tabflow.session import settings
+    from tabflow.streaming.feed import clean_features, projection
+
+    lines = spark.range(1).selectExpr("'f' AS file_name", "int(id) AS line_no", "string(id) AS line")
+
+    def functions_over_fields(df) -> int:
+        with settings(spark, {"spark.sql.debug.maxToStringFields": 10_000}):
+            return df._jdf.queryExecution().optimizedPlan().toString().count("lambdafunction")
+
+    assert functions_over_fields(clean_features(lines)) == functions_over_fields(projection(lines, ("school",)))
